@@ -122,7 +122,7 @@ def file_verdicts(files: DataFrame, lines: DataFrame) -> DataFrame:
 def loaded_lines(files: DataFrame, lines: DataFrame) -> DataFrame:
     """Lines that reach bronze: four- or five-field lines of files that load.
 
-    Columns: bronze_table, provider_rank, file_id, path, landed_at, line_no and
+    Columns: bronze_table, provider_rank, file_id, path, landed_at, line_no, field_count and
     the five data fields after the NA rule.
     """
     loaded = (
@@ -135,7 +135,7 @@ def loaded_lines(files: DataFrame, lines: DataFrame) -> DataFrame:
         lines.where(F.col("field_count").isin(4, 5))
         .join(loaded, "file_id")
         .select(
-            "bronze_table", "provider_rank", "file_id", "path", "landed_at", "line_no",
+            "bronze_table", "provider_rank", "file_id", "path", "landed_at", "line_no", "field_count",
             *[na_to_null(c).alias(c) for c in DATA_FIELDS],
         )
     )

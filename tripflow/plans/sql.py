@@ -63,7 +63,7 @@ outcomes AS (
   FROM verdicts
 ),
 loaded AS (
-  SELECT o.target_table AS bronze_table, o.provider_rank, l.file_id, o.path, o.landed_at, l.line_no,
+  SELECT o.target_table AS bronze_table, o.provider_rank, l.file_id, o.path, o.landed_at, l.line_no, l.field_count,
          {na('l.region')} AS region, {na('l.origin_coord')} AS origin_coord,
          {na('l.destination_coord')} AS destination_coord, {na('l.datetime')} AS datetime,
          {na('l.datasource')} AS datasource
