@@ -21,7 +21,7 @@ from tripflow.functions import uuid_from_text
 from tripflow.operators.audit import fold_log
 from tripflow.operators.geo import dimension_rows, region_bbox, region_country, with_origin_point
 from tripflow.operators.landing import BRONZE_TABLES, DATA_FIELDS, PROVIDER_RANK, file_verdicts
-from tripflow.operators.marts import WEEK_KEY, weekly_counts
+from tripflow.operators.marts import WEEK_KEY, countable, weekly_counts, with_week
 from tripflow.operators.merge import insert_if_absent, upsert
 from tripflow.operators.schemas import (
     AUDIT_EVENTS, BRONZE, DIMENSION, EVENTS_FACT, MANIFEST, QUARANTINE, SILVER, SILVER_PROGRESS, WEEKLY, conform,
@@ -120,6 +120,17 @@ def seed(warehouse: Warehouse, prior_trips: DataFrame | None = None, prior_weekl
         warehouse.write_snapshot(DIMENSION.name, conform(prior_regions, DIMENSION))
 
 
+def start_from_stored(warehouse: Warehouse, prior_trips: DataFrame, prior_weekly: DataFrame,
+                      prior_regions: DataFrame) -> None:
+    """Seed a warehouse and bring the weekly table in line with the stored silver.
+
+    Afterwards every week with a stored trip holds its recount, so later runs
+    only need to recount the weeks that new trips touch.
+    """
+    seed(warehouse, prior_trips, prior_weekly, prior_regions)
+    build_weekly(Run(warehouse, run_id="reconcile"))
+
+
 # Bronze -------------------------------------------------------------------
 
 def plan_deliveries(run: Run, files: DataFrame, lines: DataFrame) -> DataFrame:
@@ -261,7 +272,7 @@ def build_silver(run: Run) -> dict[str, tuple[str, int]]:
             run.quarantine(invalid, SILVER.name, "bad_datetime", tag=f"silver-{run.run_id}")
         valid = keyed.where(~F.col("datetime_invalid") & ~F.col("bronze_table").isin(*failed.keys())
                             if failed else ~F.col("datetime_invalid"))
-        silver = wh.read(SILVER.name, SILVER.schema)
+        silver = wh.read(SILVER.name, SILVER.schema, exclude_batch=f"{run.run_id}-silver")
         new = silver_candidates(valid, silver, run.now())
         obs = Observation(f"silver-{run.run_id}")
         new = new.observe(obs, *[F.count(F.when(F.col("provider_rank") == r, 1)).alias(str(r))
@@ -294,6 +305,18 @@ def read_silver(warehouse: Warehouse) -> DataFrame:
 
 # Gold ---------------------------------------------------------------------
 
+def recount_touched_weeks(run: Run, new_rows: DataFrame) -> int:
+    """Recount from all of silver only the region-weeks that ``new_rows`` fall in, and upsert them.
+
+    Groups are chosen by key (region, ISO week, calendar year), never by date
+    range, because a week and its calendar year can disagree at year ends.
+    """
+    touched = with_week(countable(new_rows)).select(*WEEK_KEY).distinct()
+    silver = with_week(countable(read_silver(run.warehouse)))
+    counts = weekly_counts(silver.join(touched, list(WEEK_KEY), "left_semi").drop("week_number", "year"))
+    return upsert_weekly_counts(run, counts)
+
+
 def build_weekly(run: Run) -> int:
     """Recount silver per region, ISO week and calendar year and upsert a new snapshot.
 
@@ -321,7 +344,7 @@ def build_events_fact(run: Run) -> int:
     """Insert each silver trip not yet in the trip fact table. Returns rows inserted."""
     wh = run.warehouse
     rows = read_silver(wh).select("trip_id", "origin_geohash", "destination_geohash", "region").distinct()
-    stored = wh.read(EVENTS_FACT.name, EVENTS_FACT.schema)
+    stored = wh.read(EVENTS_FACT.name, EVENTS_FACT.schema, exclude_batch=f"{run.run_id}-fact")
     new = insert_if_absent(stored, rows, "trip_id").withColumns({
         "last_updated": F.lit(run.now()).cast("timestamp_ntz"),
         "inserted_at": F.lit(run.now()).cast("timestamp_ntz"), "layer": F.lit("gold")})

@@ -47,13 +47,24 @@ class Warehouse:
         (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(*partition_cols).parquet(self.path(table)))
 
-    def read(self, table: str, schema: StructType) -> DataFrame:
-        """All committed rows of an append table, or an empty frame with ``schema``."""
+    def read(self, table: str, schema: StructType, exclude_batch: str | None = None) -> DataFrame:
+        """All committed rows of an append table, or an empty frame with ``schema``.
+
+        ``exclude_batch`` leaves out one batch folder: a batch being replayed
+        must not see the rows of its own earlier attempt.
+        """
         path = self.path(table)
         if not self.exists(path):
             return self.spark.createDataFrame([], schema)
-        df = self.spark.read.schema(schema).option("basePath", path).parquet(path)
-        return df.select(*schema.fieldNames())
+        if exclude_batch is None:
+            df = self.spark.read.schema(schema).option("basePath", path).parquet(path)
+            return df.select(*schema.fieldNames())
+        fs, p = _hadoop_fs(self.spark, path)
+        keep = [s.getPath().toString() for s in fs.listStatus(p)
+                if s.getPath().getName() != f"batch={exclude_batch}" and not s.getPath().getName().startswith(("_", "."))]
+        if not keep:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).option("basePath", path).parquet(*keep).select(*schema.fieldNames())
 
     # Snapshot tables -----------------------------------------------------
     def _versions(self, table: str) -> list[int]:
