@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -45,3 +45,19 @@ def upsert(target: DataFrame, updates: DataFrame, keys: list[str], values: list[
         F.when(in_t, F.col("_t_inserted_at")).otherwise(now_col).alias("inserted_at"),
         F.when(in_t & in_u, F.lit("updated")).when(in_u, F.lit("inserted")).otherwise(F.lit("kept")).alias("action"),
     )
+
+
+def insert_new(target: DataFrame, candidates: DataFrame, key: str, row_id: str, order: list[str]) -> DataFrame:
+    """Candidates to insert into a table with a unique, nullable key.
+
+    For each non-NULL key absent from the target, the first candidate by
+    ``order`` (later candidates lose to earlier inserted ones); every
+    candidate with a NULL key whose ``row_id`` is not yet stored, so a rerun
+    inserts none of them again.
+    """
+    keyed = candidates.where(F.col(key).isNotNull())
+    first = keyed.withColumn("_rn", F.row_number().over(Window.partitionBy(key).orderBy(*order))).where(
+        F.col("_rn") == 1).drop("_rn")
+    new_keyed = insert_if_absent(target, first, key)
+    new_unkeyed = candidates.where(F.col(key).isNull()).join(target.select(row_id), row_id, "left_anti")
+    return new_keyed.unionByName(new_unkeyed)

@@ -172,7 +172,8 @@ def write_bronze(run: Run, lines: DataFrame, plan: DataFrame) -> None:
     run.warehouse.append_partitioned("bronze", rows, ["bronze_table", "load_id"])
 
 
-def _plan_events(run: Run, plan: DataFrame, start: bool) -> DataFrame:
+def plan_events(run: Run, plan: DataFrame, start: bool) -> DataFrame:
+    """Start or end audit events, one per delivery the plan loads or fails."""
     loads = F.col("outcome") == "loaded"
     return plan.where(F.col("outcome") != "already_loaded").select(
         F.md5(F.concat_ws(":", F.col("log_id"), F.lit("start" if start else "end"))).alias("event_id"),
@@ -202,17 +203,17 @@ def ingest_bronze(run: Run, files: DataFrame, lines: DataFrame) -> DataFrame:
     'failed' or 'already_loaded' and rows_loaded.
     """
     plan = plan_deliveries(run, files, lines)
-    run.warehouse.append(AUDIT_EVENTS.name, _plan_events(run, plan, True), f"{run.run_id}-bronze-start")
+    run.warehouse.append(AUDIT_EVENTS.name, plan_events(run, plan, True), f"{run.run_id}-bronze-start")
     try:
         write_bronze(run, lines, plan)
     except Exception as exc:
         failed = plan.withColumn("outcome", F.when(F.col("outcome") == "loaded", F.lit("failed"))
                                  .otherwise(F.col("outcome"))).withColumn(
             "failure", F.coalesce(F.col("failure"), F.lit(_message(exc))))
-        run.warehouse.append(AUDIT_EVENTS.name, _plan_events(run, failed, False), f"{run.run_id}-bronze-end")
+        run.warehouse.append(AUDIT_EVENTS.name, plan_events(run, failed, False), f"{run.run_id}-bronze-end")
         return failed
     record_loads(run, plan)
-    run.warehouse.append(AUDIT_EVENTS.name, _plan_events(run, plan, False), f"{run.run_id}-bronze-end")
+    run.warehouse.append(AUDIT_EVENTS.name, plan_events(run, plan, False), f"{run.run_id}-bronze-end")
     return plan
 
 
