@@ -18,6 +18,7 @@ from tripflow.operators.landing import BRONZE_TABLES
 from tripflow.operators.marts import WEEK_KEY, enrich_weekly, weekly_counts
 from tripflow.operators.schemas import QUARANTINE
 from tripflow.plans import jobs
+from tripflow.plans.sql import with_loaded
 from tripflow.plans.warehouse import Warehouse, count_of
 from tripflow.session import work_folder
 from tripflow.sources import read_table
@@ -200,3 +201,149 @@ def bronze_append(spark: SparkSession, folder: str) -> DataFrame:
                  .groupBy("bronze_table").agg(F.count(F.lit(1)).alias("n")).collect()}
         out += [(t, round_no, int(added.get(t, 0)), int(total.get(t, 0))) for t in BRONZE_TABLES]
     return spark.createDataFrame(out, "bronze_table string, round int, rows_added bigint, rows_total bigint")
+
+
+# Reference statements for the jobs above whose output carries no clock values.
+
+_NEW_SILVER = """,
+winners AS (
+  SELECT * FROM dedup_input
+  QUALIFY row_number() OVER (PARTITION BY coalesce(similarity_key, 'line:' || file_id || ':' || line_no)
+                             ORDER BY provider_rank, landed_at, file_id, line_no) = 1
+),
+new_silver AS (
+  SELECT * FROM winners
+  WHERE similarity_key IS NULL
+     OR similarity_key NOT IN (SELECT similarity_key FROM prior_trips WHERE similarity_key IS NOT NULL)
+),
+final_silver AS (
+  SELECT region, departure_time FROM prior_trips UNION ALL SELECT region, departure_time FROM new_silver
+),
+recount AS (
+  SELECT region, week(departure_time)::INT AS week_number, year(departure_time)::INT AS year,
+         count(*)::BIGINT AS total_trips, count(*) / 7.0 AS avg_trips_daily
+  FROM final_silver WHERE region IS NOT NULL AND departure_time IS NOT NULL GROUP BY ALL
+),
+cell_regions AS (
+  SELECT DISTINCT region FROM loaded WHERE bronze_table = 'bronze.cell_phone_data' AND region IS NOT NULL
+),
+providers(bronze_table) AS (
+  VALUES ('bronze.cell_phone_data'), ('bronze.car_navigation_data'), ('bronze.app_usage_data')
+)"""
+
+QUARANTINE_INVALID_ROWS_SQL = with_loaded("""
+SELECT file_id, line_no, bronze_table, datetime, 'bad_datetime' AS reason FROM keyed WHERE datetime_invalid
+""")
+
+PROVIDER_FAILURE_ISOLATION_SQL = with_loaded(""",
+bad AS (SELECT DISTINCT bronze_table FROM keyed WHERE datetime_invalid),
+winners AS (
+  SELECT * FROM dedup_input WHERE bronze_table NOT IN (SELECT bronze_table FROM bad)
+  QUALIFY row_number() OVER (PARTITION BY coalesce(similarity_key, 'line:' || file_id || ':' || line_no)
+                             ORDER BY provider_rank, landed_at, file_id, line_no) = 1
+),
+new_silver AS (
+  SELECT * FROM winners
+  WHERE similarity_key IS NULL
+     OR similarity_key NOT IN (SELECT similarity_key FROM prior_trips WHERE similarity_key IS NOT NULL)
+),
+providers(bronze_table) AS (
+  VALUES ('bronze.cell_phone_data'), ('bronze.car_navigation_data'), ('bronze.app_usage_data')
+)
+SELECT p.bronze_table AS source_table,
+       CASE WHEN p.bronze_table IN (SELECT bronze_table FROM bad) THEN 'fail' ELSE 'success' END AS status,
+       (SELECT count(*) FROM new_silver n WHERE n.bronze_table = p.bronze_table)::BIGINT AS records_inserted
+FROM providers p
+""")
+
+RUN_MEDALLION_SQL = with_loaded(_NEW_SILVER + """
+SELECT target_table AS table_name, path AS source_file,
+       CASE WHEN outcome = 'loaded' THEN 'success' ELSE 'fail' END AS status,
+       CASE WHEN outcome = 'loaded' THEN loadable_rows ELSE 0 END::BIGINT AS records_inserted
+FROM outcomes WHERE target_table IS NOT NULL
+UNION ALL
+SELECT 'silver.trips_events', 'Step: ' || p.bronze_table, 'success',
+       (SELECT count(*) FROM new_silver n WHERE n.bronze_table = p.bronze_table)::BIGINT
+FROM providers p
+UNION ALL
+SELECT 'gold.weekly_region_stats_fact', 'silver.trips_events', 'success', (SELECT count(*) FROM recount)::BIGINT
+UNION ALL
+SELECT 'gold.events_fact', 'silver.trips_events', 'success', (SELECT count(*) FROM final_silver)::BIGINT
+UNION ALL
+SELECT 'gold.geolocation_dim', 'bronze.cell_phone_data', 'success', (SELECT count(*) FROM cell_regions)::BIGINT
+""")
+
+RERUN_WITHOUT_NEW_FILES_SQL = with_loaded(_NEW_SILVER + """,
+counts(table_name, n) AS (
+  SELECT p.bronze_table, (SELECT count(*) FROM loaded l WHERE l.bronze_table = p.bronze_table) FROM providers p
+  UNION ALL SELECT 'silver.trips_events', (SELECT count(*) FROM final_silver)
+  UNION ALL SELECT 'gold.events_fact', (SELECT count(*) FROM final_silver)
+  UNION ALL SELECT 'gold.weekly_region_stats_fact',
+               (SELECT count(*) FROM (SELECT region, week_number, year FROM prior_weekly
+                                      UNION SELECT region, week_number, year FROM recount))
+  UNION ALL SELECT 'gold.geolocation_dim',
+               (SELECT count(*) FROM (SELECT region FROM prior_regions UNION SELECT region FROM cell_regions))
+)
+SELECT table_name, n::BIGINT AS rows_after_first, n::BIGINT AS rows_after_second FROM counts
+""")
+
+INGEST_ONCE_SQL = with_loaded("""
+SELECT 1 AS batch, file_id, outcome, CASE WHEN outcome = 'loaded' THEN loadable_rows ELSE 0 END::BIGINT AS rows_loaded
+FROM outcomes WHERE target_table IS NOT NULL AND landed_at < TIMESTAMP '2025-01-01'
+UNION ALL
+SELECT 2, file_id,
+       CASE WHEN landed_at < TIMESTAMP '2025-01-01' AND outcome = 'loaded' THEN 'already_loaded' ELSE outcome END,
+       CASE WHEN landed_at >= TIMESTAMP '2025-01-01' AND outcome = 'loaded' THEN loadable_rows ELSE 0 END::BIGINT
+FROM outcomes WHERE target_table IS NOT NULL
+""")
+
+BRONZE_APPEND_SQL = with_loaded(""",
+providers(bronze_table) AS (
+  VALUES ('bronze.cell_phone_data'), ('bronze.car_navigation_data'), ('bronze.app_usage_data')
+),
+added AS (
+  SELECT p.bronze_table, (SELECT count(*) FROM loaded l WHERE l.bronze_table = p.bronze_table) AS n FROM providers p
+)
+SELECT bronze_table, r AS round, n::BIGINT AS rows_added, (n * r)::BIGINT AS rows_total
+FROM added, (VALUES (1), (2)) rounds(r)
+""")
+
+REGION_WEEK_STATS_FULL_SQL = with_loaded(_NEW_SILVER + """,
+weekly AS (
+  SELECT region, week_number, year, avg_trips_daily, total_trips FROM recount
+  UNION ALL
+  SELECT DISTINCT w.region, w.week_number, w.year, w.avg_trips_daily, w.total_trips FROM prior_weekly w
+  WHERE NOT EXISTS (SELECT 1 FROM recount r
+                    WHERE r.region = w.region AND r.week_number = w.week_number AND r.year = w.year)
+),
+cell AS (
+  SELECT region,
+         CASE WHEN regexp_full_match(split_part(replace(replace(origin_coord, 'POINT (', ''), ')', ''), ' ', 1),
+                                     '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)')
+               AND regexp_full_match(split_part(replace(replace(origin_coord, 'POINT (', ''), ')', ''), ' ', 2),
+                                     '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)')
+              THEN 1 END AS ok,
+         try_cast(split_part(replace(replace(origin_coord, 'POINT (', ''), ')', ''), ' ', 1) AS DOUBLE) AS lon,
+         try_cast(split_part(replace(replace(origin_coord, 'POINT (', ''), ')', ''), ' ', 2) AS DOUBLE) AS lat
+  FROM loaded WHERE bronze_table = 'bronze.cell_phone_data' AND region IS NOT NULL
+),
+box AS (
+  SELECT region, min(lat) FILTER (WHERE ok = 1) AS min_lat, min(lon) FILTER (WHERE ok = 1) AS min_lon,
+         max(lat) FILTER (WHERE ok = 1) AS max_lat, max(lon) FILTER (WHERE ok = 1) AS max_lon
+  FROM cell GROUP BY region
+),
+dim AS (
+  SELECT b.region,
+         CASE WHEN g.region IS NULL THEN 'Region not found'
+              WHEN g.country IS NOT NULL AND g.country <> '' THEN g.country
+              ELSE regexp_replace(split_part(g.display_name, ',', -1), '^\\s+|\\s+$', '', 'g') END AS country,
+         CASE WHEN b.min_lat IS NOT NULL THEN
+           CAST(b.min_lat AS VARCHAR) || ',' || CAST(b.min_lon AS VARCHAR) || ',' ||
+           CAST(b.max_lat AS VARCHAR) || ',' || CAST(b.max_lon AS VARCHAR) END AS box
+  FROM box b LEFT JOIN gazetteer g ON g.region = b.region
+  UNION ALL
+  SELECT region, country, region_bounding_box FROM prior_regions WHERE region NOT IN (SELECT region FROM box)
+)
+SELECT w.region, w.week_number, w.year, w.avg_trips_daily AS weekly_avg, w.total_trips, d.country, d.box AS bounding_box
+FROM weekly w LEFT JOIN dim d ON d.region = w.region
+""")
