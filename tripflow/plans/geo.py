@@ -23,7 +23,7 @@ def region_bbox(spark: SparkSession, folder: str) -> DataFrame:
     return bbox_of(cell_phone_rows(spark, folder))
 
 
-_CELL_ORIGINS = f"""
+CELL_ORIGINS_CTE = f"""
 cell AS (
   SELECT region, {point_part('origin_coord', 1)} AS lon, {point_part('origin_coord', 2)} AS lat
   FROM loaded WHERE bronze_table = 'bronze.cell_phone_data' AND region IS NOT NULL
@@ -44,7 +44,7 @@ countries AS (
   FROM (SELECT DISTINCT region FROM cell) r LEFT JOIN gazetteer g ON g.region = r.region
 )"""
 
-REGION_BBOX_SQL = with_loaded(f", {_CELL_ORIGINS}\nSELECT * FROM box")
+REGION_BBOX_SQL = with_loaded(f", {CELL_ORIGINS_CTE}\nSELECT * FROM box")
 
 
 def region_country(spark: SparkSession, folder: str) -> DataFrame:
@@ -52,7 +52,7 @@ def region_country(spark: SparkSession, folder: str) -> DataFrame:
     return country_of_regions(cell_phone_rows(spark, folder), read_table(spark, folder, "gazetteer"))
 
 
-REGION_COUNTRY_SQL = with_loaded(f", {_CELL_ORIGINS}\nSELECT region, country FROM countries")
+REGION_COUNTRY_SQL = with_loaded(f", {CELL_ORIGINS_CTE}\nSELECT region, country FROM countries")
 
 
 def bbox_containment_check(spark: SparkSession, folder: str) -> DataFrame:
@@ -69,7 +69,7 @@ def bbox_containment_check(spark: SparkSession, folder: str) -> DataFrame:
         F.coalesce("outside", F.lit(0)).cast("long").alias("outside"))
 
 
-BBOX_CONTAINMENT_CHECK_SQL = with_loaded(f""", {_CELL_ORIGINS}
+BBOX_CONTAINMENT_CHECK_SQL = with_loaded(f""", {CELL_ORIGINS_CTE}
 SELECT b.region,
        count(c.lat)::BIGINT AS origins,
        count(c.lat) FILTER (WHERE NOT (c.lat BETWEEN b.min_lat AND b.max_lat AND c.lon BETWEEN b.min_lon AND b.max_lon))::BIGINT AS outside
@@ -86,7 +86,7 @@ def dim_country_corrections(spark: SparkSession, folder: str) -> DataFrame:
         "region", "old_country", "new_country")
 
 
-DIM_COUNTRY_CORRECTIONS_SQL = with_loaded(f""", {_CELL_ORIGINS}
+DIM_COUNTRY_CORRECTIONS_SQL = with_loaded(f""", {CELL_ORIGINS_CTE}
 SELECT p.region, p.country AS old_country, c.country AS new_country
 FROM prior_regions p JOIN countries c ON c.region = p.region
 WHERE p.country IS DISTINCT FROM c.country
