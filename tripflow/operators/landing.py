@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripflow.functions.text import na_to_null
+from tripflow.operators.joins import join_small
 
 # Exact file name -> (bronze table, provider precedence). Names are case-sensitive.
 ROUTES = (
@@ -132,8 +133,7 @@ def loaded_lines(files: DataFrame, lines: DataFrame) -> DataFrame:
                 F.col("target_table").alias("bronze_table"), "provider_rank")
     )
     return (
-        lines.where(F.col("field_count").isin(4, 5))
-        .join(loaded, "file_id")
+        join_small(lines.where(F.col("field_count").isin(4, 5)), loaded, "file_id")
         .select(
             "bronze_table", "provider_rank", "file_id", "path", "landed_at", "line_no", "field_count",
             *[na_to_null(c).alias(c) for c in DATA_FIELDS],

@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from tripflow.operators.landing import loaded_lines
 from tripflow.operators.trips import derive_trip_columns, first_per_key
-from tripflow.sources import read_table
+from tripflow.sources import read_table, spread
 
 
 def landed(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
-    return read_table(spark, folder, "landing_files"), read_table(spark, folder, "trip_lines")
+    return read_table(spark, folder, "landing_files"), spread(read_table(spark, folder, "trip_lines"))
 
 
 def bronze_rows(spark: SparkSession, folder: str) -> DataFrame:

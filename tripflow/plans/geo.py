@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripflow.operators.geo import region_bbox as bbox_of, region_country as country_of_regions, with_origin_point
+from tripflow.operators.joins import join_small
 from tripflow.plans.common import bronze_rows
 from tripflow.plans.sql import point_part, with_loaded
 from tripflow.sources import read_table
@@ -61,7 +62,7 @@ def bbox_containment_check(spark: SparkSession, folder: str) -> DataFrame:
     box = bbox_of(cell_phone_rows(spark, folder))
     lat, lon = F.col("origin_lat"), F.col("origin_lon")
     inside = lat.between(F.col("min_lat"), F.col("max_lat")) & lon.between(F.col("min_lon"), F.col("max_lon"))
-    joined = rows.where("origin_valid").join(box, "region")
+    joined = join_small(rows.where("origin_valid"), box, "region")
     counts = joined.groupBy("region").agg(
         F.count(F.lit(1)).alias("origins"), F.count(F.when(~inside, 1)).alias("outside"))
     return box.select("region").join(counts, "region", "left").select(

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from tripflow.functions import uuid_from_text
 from tripflow.operators.audit import fold_log
+from tripflow.operators.joins import join_small
 from tripflow.operators.geo import dimension_rows, region_bbox, region_country, with_origin_point
 from tripflow.operators.landing import BRONZE_TABLES, DATA_FIELDS, PROVIDER_RANK, file_verdicts
 from tripflow.operators.marts import WEEK_KEY, countable, weekly_counts, with_week
@@ -155,7 +156,7 @@ def bronze_lines(lines: DataFrame, plan: DataFrame, extracted_at: datetime, inse
     """Rows a batch appends to bronze: four- and five-field lines of files that load."""
     load = plan.where(F.col("outcome") == "loaded").select(
         "file_id", "load_id", "landed_at", F.col("target_table").alias("bronze_table"))
-    rows = lines.where(F.col("field_count").isin(4, 5)).join(load, "file_id")
+    rows = join_small(lines.where(F.col("field_count").isin(4, 5)), load, "file_id")
     return conform(rows.select(
         "bronze_table", "file_id", "line_id", "line_no", "landed_at",
         *[na_to_null(c).alias(c) for c in DATA_FIELDS],

@@ -24,3 +24,18 @@ TABLE_NAMES = (
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read ``<folder>/<name>.parquet``; Parquet keeps pushdown and pruning available."""
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer partitions than the cluster has cores.
+
+    A large table stored as one unsplittable file (a single row group) is
+    read by one task, and every per-line expression after it would run there
+    too. Only then is it round-robin repartitioned to the default parallelism;
+    a table stored as many files or row groups is returned untouched, so at
+    scale this adds no shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
