@@ -9,6 +9,7 @@ from tripflow.functions.text import NA_TOKENS, na_to_null, spatial_cell, canonic
 from tripflow.functions.time import (
     departure_time,
     departure_invalid,
+    parse_departure,
     hour_bucket_text,
     iso_week,
     calendar_year,
@@ -23,6 +24,7 @@ __all__ = [
     "canonical_region",
     "departure_time",
     "departure_invalid",
+    "parse_departure",
     "hour_bucket_text",
     "iso_week",
     "calendar_year",

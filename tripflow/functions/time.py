@@ -16,22 +16,27 @@ from tripflow.functions.text import col, na_to_null
 DEPARTURE_PATTERN = r"^ *[0-9]{4}-[0-9]{2}-[0-9]{2}([ T][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?)? *$"
 
 
-def departure_time(text: Column | str) -> Column:
-    """Zoneless timestamp of a departure text, NULL when absent or unparsable.
+def parse_departure(text: Column | str) -> Column:
+    """Zoneless timestamp of departure text that already went through the NA rule.
 
-    The NA rule applies first. Text that matches the accepted shape is cast;
-    the cast rejects impossible dates and times (2024-02-30, 24:00:00).
-    Day-first forms such as ``28/05/2024 10:00`` never match.
+    Text that matches the accepted shape is cast; the cast rejects impossible
+    dates and times (2024-02-30, 24:00:00). Day-first forms such as
+    ``28/05/2024 10:00`` never match.
     """
-    t = na_to_null(text)
-    canonical = F.regexp_replace(F.regexp_replace(t, r"^ +| +$", ""), "T", " ")
+    t = col(text)
+    canonical = F.translate(F.trim(t), "T", " ")
     return F.when(t.rlike(DEPARTURE_PATTERN), canonical.try_cast("timestamp_ntz"))
 
 
+def departure_time(text: Column | str) -> Column:
+    """Zoneless timestamp of raw departure text: NA rule, then ``parse_departure``."""
+    return parse_departure(na_to_null(text))
+
+
 def departure_invalid(text: Column | str) -> Column:
     """True when the departure text is present (after the NA rule) but does not parse."""
     t = na_to_null(text)
-    return t.isNotNull() & departure_time(text).isNull()
+    return t.isNotNull() & parse_departure(t).isNull()
 
 
 def hour_bucket_text(ts: Column | str) -> Column:

@@ -14,8 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripflow.functions import (
-    departure_invalid,
-    departure_time,
+    parse_departure,
     similarity_key,
     spatial_cell,
     uuid_from_text,
@@ -37,16 +36,20 @@ def union_providers(bronze: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def derive_trip_columns(rows: DataFrame, cell_length: int = CELL_LENGTH) -> DataFrame:
-    """Add cells, departure_time, datetime_invalid and similarity_key to bronze rows."""
+    """Add cells, departure_time, datetime_invalid and similarity_key to bronze rows.
+
+    Bronze text already went through the NA rule. Each value is computed once
+    as a column and referenced by the later ones, so Spark evaluates the
+    departure parse and the hash once per row.
+    """
     return rows.withColumns({
         "origin_geohash": spatial_cell("origin_coord", cell_length),
         "destination_geohash": spatial_cell("destination_coord", cell_length),
-        "departure_time": departure_time("datetime"),
-        "datetime_invalid": departure_invalid("datetime"),
-    }).withColumn(
-        "similarity_key",
-        similarity_key("region", "origin_geohash", "destination_geohash", "departure_time"),
-    )
+        "departure_time": parse_departure("datetime"),
+    }).withColumns({
+        "datetime_invalid": F.col("datetime").isNotNull() & F.col("departure_time").isNull(),
+        "similarity_key": similarity_key("region", "origin_geohash", "destination_geohash", "departure_time"),
+    })
 
 
 def line_identity(file_id="file_id", line_no="line_no"):
