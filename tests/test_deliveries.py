@@ -61,3 +61,25 @@ def test_scanner_keeps_line_order_across_splits(spark):
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
     assert got == [(i, f"R{i}") for i in range(1, 3001)]
+
+
+def test_folder_load_archives_loaded_files_and_keeps_failed_ones(spark):
+    from tripflow.plans import jobs
+    from tripflow.plans.warehouse import Warehouse
+
+    landing = tempfile.mkdtemp(prefix="tripflow-landing-")
+    archive = tempfile.mkdtemp(prefix="tripflow-archive-")
+    ok = write(landing, "day1/dlv-1/app_logs.csv", HEADER + "\nA,POINT (1 2),POINT (3 4),2024-06-01 10:00:00,s\n")
+    bad = write(landing, "day1/dlv-2/navigation_trips.csv", "region,origin_coord\nA,B\n")
+    other = write(landing, "day1/dlv-3/notes.txt", "hello\n")
+    run = jobs.Run(Warehouse(spark, tempfile.mkdtemp(prefix="tripflow-wh-")))
+    plan = jobs.ingest_landing_folder(run, landing, archive)
+    outcomes = {r["file_name"]: r["outcome"] for r in plan.collect()}
+    assert outcomes == {"app_logs.csv": "loaded", "navigation_trips.csv": "failed"}
+    assert not os.path.exists(ok) and os.path.exists(bad) and os.path.exists(other)
+    archived = [os.path.join(d, f) for d, _, fs in os.walk(archive) for f in fs if f.endswith(".csv")]
+    assert len(archived) == 1 and archived[0].endswith("day1/dlv-1/app_logs.csv")
+    assert jobs.read_bronze(run.warehouse).count() == 1
+    again = jobs.ingest_landing_folder(jobs.Run(run.warehouse), landing, archive)
+    assert {r["outcome"] for r in again.collect()} == {"failed"}
+    assert jobs.read_bronze(run.warehouse).count() == 1

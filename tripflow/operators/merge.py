@@ -16,9 +16,10 @@ def insert_if_absent(target: DataFrame, rows: DataFrame, key: str) -> DataFrame:
     """Rows whose key is not yet in the target (a left anti join; stored rows never change).
 
     Callers route rows with a NULL key around this, each under a key of its own,
-    since NULL never equals anything.
+    since NULL never equals anything. Repeated target keys need no distinct
+    first: an anti join only asks whether a match exists.
     """
-    return rows.join(target.select(key).distinct(), key, "left_anti")
+    return rows.join(target.select(key), key, "left_anti")
 
 
 def upsert(target: DataFrame, updates: DataFrame, keys: list[str], values: list[str],

@@ -218,6 +218,45 @@ def ingest_bronze(run: Run, files: DataFrame, lines: DataFrame) -> DataFrame:
     return plan
 
 
+def archive_loaded(run: Run, plan: DataFrame, landing_root: str, archive_root: str) -> int:
+    """Move files the batch loaded from ``landing_root`` to ``archive_root/<load_id>/``.
+
+    Called only after the manifest entry committed, so a file is either still
+    in landing (and is loaded again by the next run) or recorded and archived.
+    Failed files stay in landing for a retry. Each delivery keeps its own
+    archive folder, so a later file of the same name never overwrites it.
+    Returns the number of files moved.
+    """
+    from tripflow.plans.warehouse import _hadoop_fs
+
+    spark = run.spark
+    landing_root = landing_root.rstrip("/")
+    moved = 0
+    for r in plan.where(F.col("outcome") == "loaded").select("path", "load_id").toLocalIterator():
+        src_path = r["path"]
+        rel = src_path.split(landing_root.split(":", 1)[-1], 1)[-1].lstrip("/")
+        fs, src = _hadoop_fs(spark, src_path)
+        jvm = spark.sparkContext._jvm
+        dst = jvm.org.apache.hadoop.fs.Path(f"{archive_root.rstrip('/')}/{r['load_id']}/{rel}")
+        if fs.exists(src):
+            fs.mkdirs(dst.getParent())
+            moved += int(fs.rename(src, dst))
+    return moved
+
+
+def ingest_landing_folder(run: Run, landing_root: str, archive_root: str, pattern: str = "*/*/*") -> DataFrame:
+    """Load the CSV deliveries under ``landing_root`` once each, then archive the loaded files.
+
+    Returns the load plan (one row per routable file with its outcome).
+    """
+    from tripflow.sources.deliveries import read_deliveries
+
+    files, lines = read_deliveries(run.spark, f"{landing_root.rstrip('/')}/{pattern}")
+    plan = ingest_bronze(run, files, lines)
+    archive_loaded(run, plan, landing_root, archive_root)
+    return plan
+
+
 def read_bronze(warehouse: Warehouse) -> DataFrame:
     return warehouse.read("bronze", BRONZE.schema)
 
