@@ -18,8 +18,19 @@ def insert_if_absent(target: DataFrame, rows: DataFrame, key: str) -> DataFrame:
     Callers route rows with a NULL key around this, each under a key of its own,
     since NULL never equals anything. Repeated target keys need no distinct
     first: an anti join only asks whether a match exists.
+
+    When the candidate keys are few (one delivery against years of history),
+    they are broadcast and the stored keys are only scanned against them, so
+    the large target is never shuffled; the small set of keys found is then
+    anti-joined. Otherwise both sides shuffle on the key.
     """
-    return rows.join(target.select(key), key, "left_anti")
+    from tripflow.operators.joins import BROADCAST_ROW_LIMIT
+
+    keys = rows.select(key).where(F.col(key).isNotNull()).distinct()
+    if keys.limit(BROADCAST_ROW_LIMIT + 1).count() > BROADCAST_ROW_LIMIT:
+        return rows.join(target.select(key), key, "left_anti")
+    found = target.select(key).join(F.broadcast(keys), key, "left_semi").distinct()
+    return rows.join(found, key, "left_anti")
 
 
 def upsert(target: DataFrame, updates: DataFrame, keys: list[str], values: list[str],
