@@ -382,9 +382,14 @@ def upsert_weekly_counts(run: Run, counts: DataFrame) -> int:
 
 
 def build_events_fact(run: Run) -> int:
-    """Insert each silver trip not yet in the trip fact table. Returns rows inserted."""
+    """Insert each silver trip not yet in the trip fact table. Returns rows inserted.
+
+    ``trip_id`` is silver's primary key (every silver write is an
+    insert-if-absent), so the projection already has one row per trip and no
+    distinct (a full shuffle of silver) is needed.
+    """
     wh = run.warehouse
-    rows = read_silver(wh).select("trip_id", "origin_geohash", "destination_geohash", "region").distinct()
+    rows = read_silver(wh).select("trip_id", "origin_geohash", "destination_geohash", "region")
     stored = wh.read(EVENTS_FACT.name, EVENTS_FACT.schema, exclude_batch=f"{run.run_id}-fact")
     new = insert_if_absent(stored, rows, "trip_id").withColumns({
         "last_updated": F.lit(run.now()).cast("timestamp_ntz"),

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tripflow.functions import departure_time, point_lat, point_lon
 from tripflow.functions.text import NA_TOKENS, canonical_region
+from tripflow.operators.joins import join_small
 from tripflow.operators.landing import ROUTES, file_verdicts, route_files
 from tripflow.operators.marts import with_week
 from tripflow.plans.common import bronze_rows, landed
@@ -118,7 +119,7 @@ def redelivered_files(spark: SparkSession, folder: str) -> DataFrame:
     for c in _LINE_FIELDS:
         same = same & F.col(f"a_{c}").eqNullSafe(F.col(f"b_{c}"))
     matched = (
-        pairs.join(a, "file_id").join(b, ["original_file_id", "line_no"])
+        join_small(a, pairs, "file_id").join(b, ["original_file_id", "line_no"])
         .groupBy("file_id", "original_file_id", "lines")
         .agg(F.count(F.when(same, 1)).alias("equal_lines"))
     )
