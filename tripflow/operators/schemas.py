@@ -102,6 +102,10 @@ SILVER_PROGRESS = TableSpec(
     "meta.silver_progress", _schema(("load_id", S), ("bronze_table", S), ("run_id", S), ("recorded_at", TS)),
 )
 
+FACT_PROGRESS = TableSpec(
+    "meta.fact_progress", _schema(("silver_batch", S), ("run_id", S), ("recorded_at", TS)),
+)
+
 QUARANTINE = TableSpec(
     "quarantine.rows",
     _schema(("target_table", S), ("reason", S), ("bronze_table", S), ("file_id", L), ("line_no", I),

@@ -16,6 +16,7 @@ from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from tripflow.functions import uuid_from_text
 from tripflow.operators.audit import fold_log
@@ -25,7 +26,8 @@ from tripflow.operators.landing import BRONZE_TABLES, DATA_FIELDS, PROVIDER_RANK
 from tripflow.operators.marts import WEEK_KEY, countable, weekly_counts, with_week
 from tripflow.operators.merge import insert_if_absent, upsert
 from tripflow.operators.schemas import (
-    AUDIT_EVENTS, BRONZE, DIMENSION, EVENTS_FACT, MANIFEST, QUARANTINE, SILVER, SILVER_PROGRESS, WEEKLY, conform,
+    AUDIT_EVENTS, BRONZE, DIMENSION, EVENTS_FACT, FACT_PROGRESS, MANIFEST, QUARANTINE, SILVER, SILVER_PROGRESS, WEEKLY,
+    conform,
 )
 from tripflow.operators.trips import derive_trip_columns, first_per_key, trip_id
 from tripflow.functions.text import na_to_null
@@ -110,11 +112,21 @@ def delivery_id(path="path", size="size_bytes", landed="landed_at") -> F.Column:
 
 # Seeding ------------------------------------------------------------------
 
+# Silver batches are laid out by calendar year and month of departure, so jobs
+# that need only some years (the recount of touched weeks) prune the rest.
+SILVER_PARTITIONS = ["dep_year", "dep_month"]
+
+
+def write_silver(warehouse: Warehouse, rows: DataFrame, batch: str) -> None:
+    laid_out = rows.withColumns({"dep_year": F.year("departure_time"), "dep_month": F.month("departure_time")})
+    warehouse.append(SILVER.name, laid_out, batch, SILVER_PARTITIONS)
+
+
 def seed(warehouse: Warehouse, prior_trips: DataFrame | None = None, prior_weekly: DataFrame | None = None,
          prior_regions: DataFrame | None = None) -> None:
     """Start a warehouse from stored silver, weekly and dimension tables."""
     if prior_trips is not None:
-        warehouse.append(SILVER.name, conform(prior_trips, SILVER), "seed")
+        write_silver(warehouse, conform(prior_trips, SILVER), "seed")
     if prior_weekly is not None:
         warehouse.write_snapshot(WEEKLY.name, conform(prior_weekly.dropDuplicates(list(WEEK_KEY)), WEEKLY))
     if prior_regions is not None:
@@ -257,8 +269,9 @@ def ingest_landing_folder(run: Run, landing_root: str, archive_root: str, patter
     return plan
 
 
-def read_bronze(warehouse: Warehouse) -> DataFrame:
-    return warehouse.read("bronze", BRONZE.schema)
+def read_bronze(warehouse: Warehouse, where=None) -> DataFrame:
+    """Bronze rows; ``where`` may name the partition columns bronze_table and load_id to prune."""
+    return warehouse.read("bronze", BRONZE.schema, where=where)
 
 
 # Silver -------------------------------------------------------------------
@@ -318,7 +331,7 @@ def build_silver(run: Run) -> dict[str, tuple[str, int]]:
         obs = Observation(f"silver-{run.run_id}")
         new = new.observe(obs, *[F.count(F.when(F.col("provider_rank") == r, 1)).alias(str(r))
                                  for r in PROVIDER_RANK.values()])
-        wh.append(SILVER.name, new, f"{run.run_id}-silver")
+        write_silver(wh, new, f"{run.run_id}-silver")
         counts = obs.get
         consumed = fresh.where(~F.col("bronze_table").isin(*failed.keys())) if failed else fresh
         wh.append(SILVER_PROGRESS.name, consumed.select("load_id", "bronze_table").distinct().select(
@@ -340,8 +353,13 @@ def build_silver(run: Run) -> dict[str, tuple[str, int]]:
     return result
 
 
-def read_silver(warehouse: Warehouse) -> DataFrame:
-    return warehouse.read(SILVER.name, SILVER.schema)
+def read_silver(warehouse: Warehouse, years: list[int] | None = None) -> DataFrame:
+    """Silver rows; with ``years``, only departures in those calendar years (pruned by folder)."""
+    if years is None:
+        return warehouse.read(SILVER.name, SILVER.schema)
+    schema = StructType([*SILVER.schema.fields, StructField("dep_year", IntegerType()),
+                         StructField("dep_month", IntegerType())])
+    return warehouse.read(SILVER.name, schema, where=F.col("dep_year").isin(*years))
 
 
 # Gold ---------------------------------------------------------------------
@@ -351,9 +369,14 @@ def recount_touched_weeks(run: Run, new_rows: DataFrame) -> int:
 
     Groups are chosen by key (region, ISO week, calendar year), never by date
     range, because a week and its calendar year can disagree at year ends.
+    The calendar year is part of the key, so silver is read only for the
+    touched years (a handful of values), pruned by its year folders.
     """
     touched = with_week(countable(new_rows)).select(*WEEK_KEY).distinct()
-    silver = with_week(countable(read_silver(run.warehouse)))
+    years = [r["year"] for r in touched.select("year").distinct().collect()]
+    if not years:
+        return 0
+    silver = with_week(countable(read_silver(run.warehouse, years)))
     counts = weekly_counts(silver.join(touched, list(WEEK_KEY), "left_semi").drop("week_number", "year"))
     return upsert_weekly_counts(run, counts)
 
@@ -384,12 +407,18 @@ def upsert_weekly_counts(run: Run, counts: DataFrame) -> int:
 def build_events_fact(run: Run) -> int:
     """Insert each silver trip not yet in the trip fact table. Returns rows inserted.
 
-    ``trip_id`` is silver's primary key (every silver write is an
-    insert-if-absent), so the projection already has one row per trip and no
-    distinct (a full shuffle of silver) is needed.
+    The fact consumes silver batch by batch: only silver batches it has not
+    recorded yet are read, so a run costs what silver gained since the last
+    one; a failed run leaves its batches pending for the next. ``trip_id`` is
+    silver's primary key (every silver write is an insert-if-absent), so the
+    projection has one row per trip and needs no distinct; the anti-join
+    against the stored fact keeps a replay from inserting twice.
     """
     wh = run.warehouse
-    rows = read_silver(wh).select("trip_id", "origin_geohash", "destination_geohash", "region")
+    done = {r["silver_batch"] for r in wh.read(FACT_PROGRESS.name, FACT_PROGRESS.schema).collect()}
+    pending = [b for b in wh.batches(SILVER.name) if b not in done]
+    rows = wh.read_batches(SILVER.name, SILVER.schema, pending).select(
+        "trip_id", "origin_geohash", "destination_geohash", "region")
     stored = wh.read(EVENTS_FACT.name, EVENTS_FACT.schema, exclude_batch=f"{run.run_id}-fact")
     new = insert_if_absent(stored, rows, "trip_id").withColumns({
         "last_updated": F.lit(run.now()).cast("timestamp_ntz"),
@@ -397,28 +426,46 @@ def build_events_fact(run: Run) -> int:
     obs = Observation(f"fact-{run.run_id}")
     new = new.observe(obs, F.count(F.lit(1)).alias("n"))
     wh.append(EVENTS_FACT.name, conform(new, EVENTS_FACT), f"{run.run_id}-fact")
-    return int(obs.get["n"])
+    inserted = int(obs.get["n"])
+    if pending:
+        progress = run.spark.createDataFrame([(b, run.run_id, run.now()) for b in pending], FACT_PROGRESS.schema)
+        wh.append(FACT_PROGRESS.name, progress, f"{run.run_id}-fact")
+    return inserted
 
 
-def build_dimension(run: Run, gazetteer: DataFrame) -> int:
+def build_dimension(run: Run, gazetteer: DataFrame, load_ids: list[str] | None = None) -> int:
     """Rebuild region boxes from cell-phone origins and upsert the dimension.
 
     Origins come from bronze cell-phone rows only, before dedup. Unparsable
-    origins and rows without a region are quarantined. Returns inserted plus
-    updated rows.
+    origins and rows without a region are quarantined. With ``load_ids`` only
+    those bronze loads are read and each touched region's new box is merged
+    with its stored bounds (the minimum and maximum of a union are those of
+    its parts, so this equals a rebuild over all of bronze); without, every
+    cell-phone row is read. Returns inserted plus updated rows.
     """
     wh = run.warehouse
-    rows = read_bronze(wh).where(F.col("bronze_table") == CELL_PHONE_TABLE)
+    where = F.col("bronze_table") == CELL_PHONE_TABLE
+    if load_ids is not None:
+        where = where & F.col("load_id").isin(*load_ids)
+    rows = read_bronze(wh, where)
     pts = with_origin_point(rows)
     bad = pts.where(F.col("region").isNull() | (F.col("origin_coord").isNotNull() & ~F.col("origin_valid")))
     run.quarantine(bad, DIMENSION.name, "bad_origin_or_region",
                    F.when(F.col("region").isNull(), F.lit("no region")).otherwise(F.lit("unparsable origin")),
-                   tag="dimension")
-    new = dimension_rows(region_bbox(rows), region_country(rows, gazetteer))
+                   tag=f"dimension-{run.run_id}" if load_ids is not None else "dimension")
     stored = wh.read_snapshot(DIMENSION.name, DIMENSION.schema)
+    box = region_bbox(rows)
+    if load_ids is not None:
+        old = stored.select("region", *[F.col(c).alias(f"_old_{c}") for c in ("min_lat", "min_lon", "max_lat", "max_lon")])
+        box = box.join(old, "region", "left").select(
+            "region",
+            F.least("min_lat", "_old_min_lat").alias("min_lat"), F.least("min_lon", "_old_min_lon").alias("min_lon"),
+            F.greatest("max_lat", "_old_max_lat").alias("max_lat"),
+            F.greatest("max_lon", "_old_max_lon").alias("max_lon"))
+    new = dimension_rows(box, region_country(rows, gazetteer))
     values = ["country", "min_lat", "min_lon", "max_lat", "max_lon", "region_bounding_box"]
     merged = upsert(stored, new, ["region"], values, run.now())
-    obs = Observation(f"dim-{run.run_id}")
+    obs = Observation(f"dim-{uuid.uuid4().hex}")
     merged = merged.observe(obs, F.count(F.when(F.col("action") != "kept", 1)).alias("changed"))
     wh.write_snapshot(DIMENSION.name, conform(merged.withColumn("layer", F.lit("gold")), DIMENSION))
     return int(obs.get["changed"])

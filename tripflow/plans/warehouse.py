@@ -38,33 +38,66 @@ class Warehouse:
         return fs.exists(p)
 
     # Append tables -------------------------------------------------------
-    def append(self, table: str, rows: DataFrame, batch: str) -> None:
-        """Write ``rows`` as batch ``batch`` of ``table``, replacing an earlier attempt of that batch."""
-        rows.write.mode("overwrite").parquet(f"{self.path(table)}/batch={batch}")
+    def append(self, table: str, rows: DataFrame, batch: str, partition_by: list[str] | None = None) -> None:
+        """Write ``rows`` as batch ``batch`` of ``table``, replacing an earlier attempt of that batch.
+
+        ``partition_by`` lays the batch out in partition folders that readers
+        can prune on. The whole batch folder is replaced (static overwrite),
+        and its ``_SUCCESS`` marker tells readers the batch committed.
+        """
+        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        writer.parquet(f"{self.path(table)}/batch={batch}")
 
     def append_partitioned(self, table: str, rows: DataFrame, partition_cols: list[str]) -> None:
         """Write rows into their partitions, replacing only the partitions present in ``rows``."""
         (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(*partition_cols).parquet(self.path(table)))
 
-    def read(self, table: str, schema: StructType, exclude_batch: str | None = None) -> DataFrame:
+    def read(self, table: str, schema: StructType, exclude_batch: str | None = None,
+             where=None) -> DataFrame:
         """All committed rows of an append table, or an empty frame with ``schema``.
 
         ``exclude_batch`` leaves out one batch folder: a batch being replayed
-        must not see the rows of its own earlier attempt.
+        must not see the rows of its own earlier attempt. ``where`` is applied
+        before the columns are narrowed to ``schema``, so it may filter on
+        partition columns and prune folders.
         """
         path = self.path(table)
         if not self.exists(path):
             return self.spark.createDataFrame([], schema)
         if exclude_batch is None:
             df = self.spark.read.schema(schema).option("basePath", path).parquet(path)
-            return df.select(*schema.fieldNames())
+            return (df if where is None else df.where(where)).select(*schema.fieldNames())
         fs, p = _hadoop_fs(self.spark, path)
         keep = [s.getPath().toString() for s in fs.listStatus(p)
                 if s.getPath().getName() != f"batch={exclude_batch}" and not s.getPath().getName().startswith(("_", "."))]
         if not keep:
             return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).option("basePath", path).parquet(*keep).select(*schema.fieldNames())
+        df = self.spark.read.schema(schema).option("basePath", path).parquet(*keep)
+        return (df if where is None else df.where(where)).select(*schema.fieldNames())
+
+    def batches(self, table: str) -> list[str]:
+        """Names of the committed batches of an append table."""
+        path = self.path(table)
+        if not self.exists(path):
+            return []
+        fs, p = _hadoop_fs(self.spark, path)
+        out = []
+        for status in fs.listStatus(p):
+            name = status.getPath().getName()
+            if name.startswith("batch=") and fs.exists(status.getPath().suffix("/_SUCCESS")):
+                out.append(name.split("=", 1)[1])
+        return sorted(out)
+
+    def read_batches(self, table: str, schema: StructType, batches: list[str]) -> DataFrame:
+        """Rows of the named batches only."""
+        if not batches:
+            return self.spark.createDataFrame([], schema)
+        paths = [f"{self.path(table)}/batch={b}" for b in batches]
+        return self.spark.read.schema(schema).option("basePath", self.path(table)).parquet(*paths).select(
+            *schema.fieldNames())
 
     # Snapshot tables -----------------------------------------------------
     def _versions(self, table: str) -> list[int]:
