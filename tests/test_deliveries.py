@@ -76,10 +76,11 @@ def test_folder_load_archives_loaded_files_and_keeps_failed_ones(spark):
     plan = jobs.ingest_landing_folder(run, landing, archive)
     outcomes = {r["file_name"]: r["outcome"] for r in plan.collect()}
     assert outcomes == {"app_logs.csv": "loaded", "navigation_trips.csv": "failed"}
-    assert not os.path.exists(ok) and os.path.exists(bad) and os.path.exists(other)
+    assert os.path.exists(ok) and os.path.exists(bad) and os.path.exists(other)
     archived = [os.path.join(d, f) for d, _, fs in os.walk(archive) for f in fs if f.endswith(".csv")]
     assert len(archived) == 1 and archived[0].endswith("day1/dlv-1/app_logs.csv")
     assert jobs.read_bronze(run.warehouse).count() == 1
     again = jobs.ingest_landing_folder(jobs.Run(run.warehouse), landing, archive)
-    assert {r["outcome"] for r in again.collect()} == {"failed"}
+    assert {r["file_name"]: r["outcome"] for r in again.collect()} == {
+        "app_logs.csv": "already_loaded", "navigation_trips.csv": "failed"}
     assert jobs.read_bronze(run.warehouse).count() == 1

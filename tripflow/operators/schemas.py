@@ -95,7 +95,7 @@ AUDIT_EVENTS = TableSpec(
 MANIFEST = TableSpec(
     "meta.load_manifest",
     _schema(("load_id", S), ("run_id", S), ("file_id", L), ("path", S), ("size_bytes", L), ("landed_at", TS),
-            ("bronze_table", S), ("outcome", S), ("rows_loaded", L), ("recorded_at", TS)),
+            ("bronze_table", S), ("outcome", S), ("rows_loaded", L), ("bronze_folder", S), ("recorded_at", TS)),
 )
 
 SILVER_PROGRESS = TableSpec(

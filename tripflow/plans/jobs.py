@@ -178,11 +178,15 @@ def bronze_lines(lines: DataFrame, plan: DataFrame, extracted_at: datetime, inse
     ), BRONZE)
 
 
-def write_bronze(run: Run, lines: DataFrame, plan: DataFrame) -> None:
-    """Append the batch's rows; each delivery lands in its own load_id folder, replaced on retry."""
+def write_bronze(run: Run, lines: DataFrame, plan: DataFrame) -> str:
+    """Write the batch's rows to a new bronze folder, laid out by table and load; returns the folder.
+
+    The rows stay invisible until the manifest names the folder, so a load
+    stopped before its manifest entry is loaded again into a new folder.
+    """
     start = run.now()
     rows = bronze_lines(lines, plan, start, max(run.now(), start))
-    run.warehouse.append_partitioned("bronze", rows, ["bronze_table", "load_id"])
+    return run.warehouse.append("bronze", rows, f"{run.run_id}-bronze", ["bronze_table", "load_id"], commit=False)
 
 
 def plan_events(run: Run, plan: DataFrame, start: bool) -> DataFrame:
@@ -200,11 +204,12 @@ def plan_events(run: Run, plan: DataFrame, start: bool) -> DataFrame:
     )
 
 
-def record_loads(run: Run, plan: DataFrame) -> None:
-    """Manifest entries for the batch; written only after its bronze write committed."""
+def record_loads(run: Run, plan: DataFrame, bronze_folder: str) -> None:
+    """Manifest entries for the batch; written only after its bronze write succeeded."""
     entries = plan.where(F.col("outcome") != "already_loaded").select(
         "load_id", F.lit(run.run_id).alias("run_id"), "file_id", "path", "size_bytes", "landed_at",
         F.col("target_table").alias("bronze_table"), "outcome", "rows_loaded",
+        F.lit(bronze_folder).alias("bronze_folder"),
         F.lit(run.now()).cast("timestamp_ntz").alias("recorded_at"))
     run.warehouse.append(MANIFEST.name, conform(entries, MANIFEST), f"{run.run_id}-bronze")
 
@@ -218,26 +223,26 @@ def ingest_bronze(run: Run, files: DataFrame, lines: DataFrame) -> DataFrame:
     plan = plan_deliveries(run, files, lines)
     run.warehouse.append(AUDIT_EVENTS.name, plan_events(run, plan, True), f"{run.run_id}-bronze-start")
     try:
-        write_bronze(run, lines, plan)
+        folder = write_bronze(run, lines, plan)
     except Exception as exc:
         failed = plan.withColumn("outcome", F.when(F.col("outcome") == "loaded", F.lit("failed"))
                                  .otherwise(F.col("outcome"))).withColumn(
             "failure", F.coalesce(F.col("failure"), F.lit(_message(exc))))
         run.warehouse.append(AUDIT_EVENTS.name, plan_events(run, failed, False), f"{run.run_id}-bronze-end")
         return failed
-    record_loads(run, plan)
+    record_loads(run, plan, folder)
     run.warehouse.append(AUDIT_EVENTS.name, plan_events(run, plan, False), f"{run.run_id}-bronze-end")
     return plan
 
 
 def archive_loaded(run: Run, plan: DataFrame, landing_root: str, archive_root: str) -> int:
-    """Move files the batch loaded from ``landing_root`` to ``archive_root/<load_id>/``.
+    """Copy files the batch loaded from ``landing_root`` to ``archive_root/<load_id>/``.
 
-    Called only after the manifest entry committed, so a file is either still
-    in landing (and is loaded again by the next run) or recorded and archived.
-    Failed files stay in landing for a retry. Each delivery keeps its own
-    archive folder, so a later file of the same name never overwrites it.
-    Returns the number of files moved.
+    Called only after the manifest entry committed. The landed file itself is
+    left in place (the manifest keeps it from loading again); failed files are
+    not archived and are retried. Each delivery keeps its own archive folder,
+    so a later file of the same name never overwrites it. Returns the number
+    of files archived.
     """
     from tripflow.plans.warehouse import _hadoop_fs
 
@@ -250,9 +255,9 @@ def archive_loaded(run: Run, plan: DataFrame, landing_root: str, archive_root: s
         fs, src = _hadoop_fs(spark, src_path)
         jvm = spark.sparkContext._jvm
         dst = jvm.org.apache.hadoop.fs.Path(f"{archive_root.rstrip('/')}/{r['load_id']}/{rel}")
-        if fs.exists(src):
-            fs.mkdirs(dst.getParent())
-            moved += int(fs.rename(src, dst))
+        if fs.exists(src) and not fs.exists(dst):
+            moved += int(jvm.org.apache.hadoop.fs.FileUtil.copy(
+                fs, src, fs, dst, False, spark.sparkContext._jsc.hadoopConfiguration()))
     return moved
 
 
@@ -270,8 +275,16 @@ def ingest_landing_folder(run: Run, landing_root: str, archive_root: str, patter
 
 
 def read_bronze(warehouse: Warehouse, where=None) -> DataFrame:
-    """Bronze rows; ``where`` may name the partition columns bronze_table and load_id to prune."""
-    return warehouse.read("bronze", BRONZE.schema, where=where)
+    """Bronze rows of every load the manifest records as loaded.
+
+    The manifest names the bronze folder of each loaded delivery, and a
+    delivery is never loaded twice, so reading exactly those folders gives
+    every loaded line once. ``where`` may name the partition columns
+    bronze_table and load_id to prune. Only the folder list reaches the driver.
+    """
+    manifest = warehouse.read(MANIFEST.name, MANIFEST.schema).where(F.col("outcome") == "loaded")
+    folders = sorted(r["bronze_folder"] for r in manifest.select("bronze_folder").distinct().collect())
+    return warehouse.read_folders("bronze", BRONZE.schema, folders, where)
 
 
 # Silver -------------------------------------------------------------------

@@ -1,17 +1,26 @@
 """A warehouse of Parquet tables in one folder, written so that every step can be retried.
 
-* Append tables (bronze, silver, the trip fact, quarantines, the manifest and
-  the audit events) keep each batch in its own ``batch=<id>`` folder. A batch
-  id is derived from what the batch loads, so a retry overwrites exactly its
-  own folder and never duplicates rows.
-* Snapshot tables (the weekly fact and the region dimension) are rewritten as
-  a new ``version=<n>`` folder; readers take the newest version whose write
-  committed (it has ``_SUCCESS``). The previous versions stay for audit and
-  time travel.
+Nothing is ever overwritten or deleted:
+
+* Append tables keep each batch in its own folder. Every write attempt goes to
+  a new folder ``batch=<batch>~<attempt>`` and becomes visible only when an
+  empty marker ``_committed/<batch>~<attempt>`` is created after the write
+  succeeded. Readers take, per logical batch, the latest committed attempt, so
+  a retried or replayed batch replaces its earlier attempt for readers while
+  the earlier files stay untouched.
+* Bronze is the exception: its loads become visible through their manifest
+  entry (written after the bronze write), so a load stopped in between stays
+  invisible and is simply loaded again.
+* Snapshot tables (the weekly fact and the region dimension) are written as a
+  new ``version=<n>`` folder; readers take the newest one whose write
+  committed (it has ``_SUCCESS``). Earlier versions stay for audit and time
+  travel.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -37,79 +46,83 @@ class Warehouse:
         fs, p = _hadoop_fs(self.spark, path)
         return fs.exists(p)
 
+    def _list(self, path: str):
+        if not self.exists(path):
+            return []
+        fs, p = _hadoop_fs(self.spark, path)
+        return list(fs.listStatus(p))
+
     # Append tables -------------------------------------------------------
-    def append(self, table: str, rows: DataFrame, batch: str, partition_by: list[str] | None = None) -> None:
-        """Write ``rows`` as batch ``batch`` of ``table``, replacing an earlier attempt of that batch.
+    def append(self, table: str, rows: DataFrame, batch: str, partition_by: list[str] | None = None,
+               commit: bool = True) -> str:
+        """Write ``rows`` as a new attempt of batch ``batch``; returns the attempt's folder path.
 
         ``partition_by`` lays the batch out in partition folders that readers
-        can prune on. The whole batch folder is replaced (static overwrite),
-        and its ``_SUCCESS`` marker tells readers the batch committed.
+        can prune on. With ``commit`` the attempt is marked committed right
+        after the write; bronze leaves that to its manifest entry.
         """
-        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
+        name = f"{batch}~{uuid.uuid4().hex[:12]}"
+        folder = f"{self.path(table)}/batch={name}"
+        writer = rows.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
-        writer.parquet(f"{self.path(table)}/batch={batch}")
-
-    def append_partitioned(self, table: str, rows: DataFrame, partition_cols: list[str]) -> None:
-        """Write rows into their partitions, replacing only the partitions present in ``rows``."""
-        (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(*partition_cols).parquet(self.path(table)))
+        writer.parquet(folder)
+        if commit:
+            fs, marker = _hadoop_fs(self.spark, f"{self.path(table)}/_committed/{name}")
+            fs.create(marker, False).close()
+        return folder
+
+    def committed(self, table: str) -> dict[str, str]:
+        """Logical batch -> folder of its latest committed attempt."""
+        latest: dict[str, tuple[int, str]] = {}
+        for status in self._list(f"{self.path(table)}/_committed"):
+            name = status.getPath().getName()
+            batch = name.rsplit("~", 1)[0]
+            stamp = (status.getModificationTime(), name)
+            if batch not in latest or stamp > latest[batch]:
+                latest[batch] = stamp
+        return {b: f"{self.path(table)}/batch={name}" for b, (_, name) in latest.items()}
+
+    def read_folders(self, table: str, schema: StructType, folders: list[str], where=None) -> DataFrame:
+        """Rows of the given attempt folders; ``where`` may filter partition columns to prune."""
+        if not folders:
+            return self.spark.createDataFrame([], schema)
+        df = self.spark.read.schema(schema).option("basePath", self.path(table)).parquet(*folders)
+        return (df if where is None else df.where(where)).select(*schema.fieldNames())
 
-    def read(self, table: str, schema: StructType, exclude_batch: str | None = None,
-             where=None) -> DataFrame:
+    def read(self, table: str, schema: StructType, exclude_batch: str | None = None, where=None) -> DataFrame:
         """All committed rows of an append table, or an empty frame with ``schema``.
 
-        ``exclude_batch`` leaves out one batch folder: a batch being replayed
+        ``exclude_batch`` leaves out one logical batch: a batch being replayed
         must not see the rows of its own earlier attempt. ``where`` is applied
         before the columns are narrowed to ``schema``, so it may filter on
         partition columns and prune folders.
         """
-        path = self.path(table)
-        if not self.exists(path):
-            return self.spark.createDataFrame([], schema)
-        if exclude_batch is None:
-            df = self.spark.read.schema(schema).option("basePath", path).parquet(path)
-            return (df if where is None else df.where(where)).select(*schema.fieldNames())
-        fs, p = _hadoop_fs(self.spark, path)
-        keep = [s.getPath().toString() for s in fs.listStatus(p)
-                if s.getPath().getName() != f"batch={exclude_batch}" and not s.getPath().getName().startswith(("_", "."))]
-        if not keep:
-            return self.spark.createDataFrame([], schema)
-        df = self.spark.read.schema(schema).option("basePath", path).parquet(*keep)
-        return (df if where is None else df.where(where)).select(*schema.fieldNames())
+        folders = [f for b, f in sorted(self.committed(table).items()) if b != exclude_batch]
+        return self.read_folders(table, schema, folders, where)
 
     def batches(self, table: str) -> list[str]:
-        """Names of the committed batches of an append table."""
-        path = self.path(table)
-        if not self.exists(path):
-            return []
-        fs, p = _hadoop_fs(self.spark, path)
-        out = []
-        for status in fs.listStatus(p):
-            name = status.getPath().getName()
-            if name.startswith("batch=") and fs.exists(status.getPath().suffix("/_SUCCESS")):
-                out.append(name.split("=", 1)[1])
-        return sorted(out)
+        """Names of the committed logical batches of an append table."""
+        return sorted(self.committed(table))
 
     def read_batches(self, table: str, schema: StructType, batches: list[str]) -> DataFrame:
-        """Rows of the named batches only."""
-        if not batches:
-            return self.spark.createDataFrame([], schema)
-        paths = [f"{self.path(table)}/batch={b}" for b in batches]
-        return self.spark.read.schema(schema).option("basePath", self.path(table)).parquet(*paths).select(
-            *schema.fieldNames())
+        """Rows of the named logical batches only."""
+        latest = self.committed(table)
+        return self.read_folders(table, schema, [latest[b] for b in batches if b in latest])
 
     # Snapshot tables -----------------------------------------------------
-    def _versions(self, table: str) -> list[int]:
-        path = self.path(table)
-        if not self.exists(path):
-            return []
-        fs, p = _hadoop_fs(self.spark, path)
+    def _versions(self, table: str, committed_only: bool = True) -> list[int]:
+        fs = None
         out = []
-        for status in fs.listStatus(p):
+        for status in self._list(self.path(table)):
             name = status.getPath().getName()
-            if name.startswith("version=") and fs.exists(status.getPath().suffix("/_SUCCESS")):
-                out.append(int(name.split("=", 1)[1]))
+            if not name.startswith("version="):
+                continue
+            if committed_only:
+                fs = fs or _hadoop_fs(self.spark, self.path(table))[0]
+                if not fs.exists(status.getPath().suffix("/_SUCCESS")):
+                    continue
+            out.append(int(name.split("=", 1)[1]))
         return sorted(out)
 
     def read_snapshot(self, table: str, schema: StructType) -> DataFrame:
@@ -119,10 +132,14 @@ class Warehouse:
         return self.spark.read.schema(schema).parquet(f"{self.path(table)}/version={versions[-1]:08d}")
 
     def write_snapshot(self, table: str, rows: DataFrame) -> int:
-        """Write the next version of a snapshot table; returns its number."""
-        versions = self._versions(table)
+        """Write the next version of a snapshot table; returns its number.
+
+        The number is above every existing version folder, committed or not,
+        so an interrupted write is never written into again.
+        """
+        versions = self._versions(table, committed_only=False)
         nxt = (versions[-1] + 1) if versions else 1
-        rows.write.mode("overwrite").parquet(f"{self.path(table)}/version={nxt:08d}")
+        rows.write.mode("errorifexists").parquet(f"{self.path(table)}/version={nxt:08d}")
         return nxt
 
 
