@@ -63,12 +63,12 @@ class Run:
     def log_start(self, log_id: str, table: str, source: str) -> None:
         self.warehouse.append(AUDIT_EVENTS.name, self._events(
             [(uuid.uuid4().hex, log_id, self.run_id, table, source, "processing", self.now(), None, None)]),
-            f"{log_id}-start")
+            once(f"{log_id}-start"))
 
     def log_end(self, log_id: str, table: str, source: str, ok: bool, records: int, error: str | None) -> None:
         self.warehouse.append(AUDIT_EVENTS.name, self._events(
             [(uuid.uuid4().hex, log_id, self.run_id, table, source, "success" if ok else "fail",
-              self.now(), int(records if ok else 0), error)]), f"{log_id}-end")
+              self.now(), int(records if ok else 0), error)]), once(f"{log_id}-end"))
 
     def logged(self, table: str, source: str, work: Callable[[], int]) -> tuple[str, int]:
         """Run ``work`` as one logged step; a failure is logged and returned, never raised."""
@@ -100,6 +100,16 @@ class Run:
         self.warehouse.append(QUARANTINE.name, conform(q, QUARANTINE), tag or reason)
 
 
+def once(name: str) -> str:
+    """A logical batch name used by this attempt only.
+
+    Records that only accumulate (manifest entries, progress marks, audit
+    events) must never replace an earlier attempt's records, so each attempt
+    gets its own logical batch.
+    """
+    return f"{name}-{uuid.uuid4().hex[:12]}"
+
+
 def _message(exc: BaseException) -> str:
     text = "".join(traceback.format_exception_only(type(exc), exc)).strip()
     return text[:4000]
@@ -211,7 +221,7 @@ def record_loads(run: Run, plan: DataFrame, bronze_folder: str) -> None:
         F.col("target_table").alias("bronze_table"), "outcome", "rows_loaded",
         F.lit(bronze_folder).alias("bronze_folder"),
         F.lit(run.now()).cast("timestamp_ntz").alias("recorded_at"))
-    run.warehouse.append(MANIFEST.name, conform(entries, MANIFEST), f"{run.run_id}-bronze")
+    run.warehouse.append(MANIFEST.name, conform(entries, MANIFEST), once(f"{run.run_id}-bronze"))
 
 
 def ingest_bronze(run: Run, files: DataFrame, lines: DataFrame) -> DataFrame:
@@ -221,17 +231,17 @@ def ingest_bronze(run: Run, files: DataFrame, lines: DataFrame) -> DataFrame:
     'failed' or 'already_loaded' and rows_loaded.
     """
     plan = plan_deliveries(run, files, lines)
-    run.warehouse.append(AUDIT_EVENTS.name, plan_events(run, plan, True), f"{run.run_id}-bronze-start")
+    run.warehouse.append(AUDIT_EVENTS.name, plan_events(run, plan, True), once(f"{run.run_id}-bronze-start"))
     try:
         folder = write_bronze(run, lines, plan)
     except Exception as exc:
         failed = plan.withColumn("outcome", F.when(F.col("outcome") == "loaded", F.lit("failed"))
                                  .otherwise(F.col("outcome"))).withColumn(
             "failure", F.coalesce(F.col("failure"), F.lit(_message(exc))))
-        run.warehouse.append(AUDIT_EVENTS.name, plan_events(run, failed, False), f"{run.run_id}-bronze-end")
+        run.warehouse.append(AUDIT_EVENTS.name, plan_events(run, failed, False), once(f"{run.run_id}-bronze-end"))
         return failed
     record_loads(run, plan, folder)
-    run.warehouse.append(AUDIT_EVENTS.name, plan_events(run, plan, False), f"{run.run_id}-bronze-end")
+    run.warehouse.append(AUDIT_EVENTS.name, plan_events(run, plan, False), once(f"{run.run_id}-bronze-end"))
     return plan
 
 
@@ -329,6 +339,13 @@ def build_silver(run: Run) -> dict[str, tuple[str, int]]:
     result: dict[str, tuple[str, int]] = {}
     try:
         fresh = unprocessed_bronze(wh)
+        if fresh.limit(1).count() == 0:
+            # Nothing new: write nothing, so a replayed batch never replaces the
+            # rows its earlier attempt already inserted.
+            for t, log_id in steps.items():
+                run.log_end(log_id, SILVER.name, f"Step: {t}", True, 0, None)
+                result[t] = ("success", 0)
+            return result
         keyed = derive_trip_columns(_ranked(fresh))
         invalid = keyed.where(F.col("datetime_invalid"))
         failed: dict[str, str] = {}
@@ -349,7 +366,7 @@ def build_silver(run: Run) -> dict[str, tuple[str, int]]:
         consumed = fresh.where(~F.col("bronze_table").isin(*failed.keys())) if failed else fresh
         wh.append(SILVER_PROGRESS.name, consumed.select("load_id", "bronze_table").distinct().select(
             "load_id", "bronze_table", F.lit(run.run_id).alias("run_id"),
-            F.lit(run.now()).cast("timestamp_ntz").alias("recorded_at")), f"{run.run_id}-silver")
+            F.lit(run.now()).cast("timestamp_ntz").alias("recorded_at")), once(f"{run.run_id}-silver"))
         for t, log_id in steps.items():
             if t in failed:
                 run.log_end(log_id, SILVER.name, f"Step: {t}", False, 0, failed[t])
@@ -430,6 +447,8 @@ def build_events_fact(run: Run) -> int:
     wh = run.warehouse
     done = {r["silver_batch"] for r in wh.read(FACT_PROGRESS.name, FACT_PROGRESS.schema).collect()}
     pending = [b for b in wh.batches(SILVER.name) if b not in done]
+    if not pending:
+        return 0
     rows = wh.read_batches(SILVER.name, SILVER.schema, pending).select(
         "trip_id", "origin_geohash", "destination_geohash", "region")
     stored = wh.read(EVENTS_FACT.name, EVENTS_FACT.schema, exclude_batch=f"{run.run_id}-fact")
@@ -442,7 +461,7 @@ def build_events_fact(run: Run) -> int:
     inserted = int(obs.get["n"])
     if pending:
         progress = run.spark.createDataFrame([(b, run.run_id, run.now()) for b in pending], FACT_PROGRESS.schema)
-        wh.append(FACT_PROGRESS.name, progress, f"{run.run_id}-fact")
+        wh.append(FACT_PROGRESS.name, progress, once(f"{run.run_id}-fact"))
     return inserted
 
 
