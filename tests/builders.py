@@ -1,4 +1,7 @@
-"""Small hand-built inputs in the shape of the landing tables."""
+"""Small hand-built inputs in the shape of the landing tables.
+
+All regions, points, labels and times here are made up for the tests.
+"""
 
 from datetime import datetime
 

@@ -1,4 +1,8 @@
-"""The CSV delivery scanner on small hand-written files."""
+"""The CSV delivery scanner on small hand-written files.
+
+The deliveries are made up for the tests, including the deliberately broken
+lines (a short line, a six-field line, a junk datetime, a blank line).
+"""
 
 import os
 import tempfile
