@@ -60,15 +60,26 @@ class Run:
     def _events(self, rows: list[tuple]) -> DataFrame:
         return self.spark.createDataFrame(rows, AUDIT_EVENTS.schema)
 
-    def log_start(self, log_id: str, table: str, source: str) -> None:
+    def log_starts(self, steps: list[tuple[str, str, str]]) -> None:
+        """Start events for (log_id, table, source) steps, written together."""
+        now = self.now()
         self.warehouse.append(AUDIT_EVENTS.name, self._events(
-            [(uuid.uuid4().hex, log_id, self.run_id, table, source, "processing", self.now(), None, None)]),
-            once(f"{log_id}-start"))
+            [(uuid.uuid4().hex, log_id, self.run_id, table, source, "processing", now, None, None)
+             for log_id, table, source in steps]), once(f"{self.run_id}-start"))
 
-    def log_end(self, log_id: str, table: str, source: str, ok: bool, records: int, error: str | None) -> None:
+    def log_ends(self, ends: list[tuple[str, str, str, bool, int, str | None]]) -> None:
+        """End events for (log_id, table, source, ok, records, error) steps, written together."""
+        now = self.now()
         self.warehouse.append(AUDIT_EVENTS.name, self._events(
-            [(uuid.uuid4().hex, log_id, self.run_id, table, source, "success" if ok else "fail",
-              self.now(), int(records if ok else 0), error)]), once(f"{log_id}-end"))
+            [(uuid.uuid4().hex, log_id, self.run_id, table, source, "success" if ok else "fail", now,
+              int(records if ok else 0), error) for log_id, table, source, ok, records, error in ends]),
+            once(f"{self.run_id}-end"))
+
+    def log_start(self, log_id: str, table: str, source: str) -> None:
+        self.log_starts([(log_id, table, source)])
+
+    def log_end(self, log_id: str, table: str, source: str, ok: bool, records: int, error: str | None) -> None:
+        self.log_ends([(log_id, table, source, ok, records, error)])
 
     def logged(self, table: str, source: str, work: Callable[[], int]) -> tuple[str, int]:
         """Run ``work`` as one logged step; a failure is logged and returned, never raised."""
@@ -334,18 +345,23 @@ def build_silver(run: Run) -> dict[str, tuple[str, int]]:
     """
     wh = run.warehouse
     steps = {t: str(uuid.uuid4()) for t in BRONZE_TABLES}
-    for t, log_id in steps.items():
-        run.log_start(log_id, SILVER.name, f"Step: {t}")
+    run.log_starts([(log_id, SILVER.name, f"Step: {t}") for t, log_id in steps.items()])
     result: dict[str, tuple[str, int]] = {}
+
+    def finish() -> dict[str, tuple[str, int]]:
+        run.log_ends([(steps[t], SILVER.name, f"Step: {t}", status == "success", n, errors.get(t))
+                      for t, (status, n) in result.items()])
+        return result
+
+    errors: dict[str, str] = {}
     try:
         fresh = unprocessed_bronze(wh)
         if fresh.limit(1).count() == 0:
             # Nothing new: write nothing, so a replayed batch never replaces the
             # rows its earlier attempt already inserted.
-            for t, log_id in steps.items():
-                run.log_end(log_id, SILVER.name, f"Step: {t}", True, 0, None)
+            for t in steps:
                 result[t] = ("success", 0)
-            return result
+            return finish()
         keyed = derive_trip_columns(_ranked(fresh))
         invalid = keyed.where(F.col("datetime_invalid"))
         failed: dict[str, str] = {}
@@ -367,20 +383,18 @@ def build_silver(run: Run) -> dict[str, tuple[str, int]]:
         wh.append(SILVER_PROGRESS.name, consumed.select("load_id", "bronze_table").distinct().select(
             "load_id", "bronze_table", F.lit(run.run_id).alias("run_id"),
             F.lit(run.now()).cast("timestamp_ntz").alias("recorded_at")), once(f"{run.run_id}-silver"))
-        for t, log_id in steps.items():
+        for t in steps:
             if t in failed:
-                run.log_end(log_id, SILVER.name, f"Step: {t}", False, 0, failed[t])
+                errors[t] = failed[t]
                 result[t] = ("fail", 0)
             else:
-                n = int(counts.get(str(PROVIDER_RANK[t]), 0))
-                run.log_end(log_id, SILVER.name, f"Step: {t}", True, n, None)
-                result[t] = ("success", n)
+                result[t] = ("success", int(counts.get(str(PROVIDER_RANK[t]), 0)))
     except Exception as exc:
-        for t, log_id in steps.items():
+        for t in steps:
             if t not in result:
-                run.log_end(log_id, SILVER.name, f"Step: {t}", False, 0, _message(exc))
+                errors[t] = _message(exc)
                 result[t] = ("fail", 0)
-    return result
+    return finish()
 
 
 def read_silver(warehouse: Warehouse, years: list[int] | None = None) -> DataFrame:
