@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from itertools import groupby
+from collections.abc import Callable, Iterator
+from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -11,43 +11,41 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripflow.llm.byte_text import prefix_hashes, stretch_hashes, utf8
+from tripflow.llm.byte_text import BASE, utf8
 from tripflow.llm.storage import materialise
 
-SEGMENT = 1 << 17
-LARGEST_GROUP = 20_000
+SEGMENT = 1 << 16
+LARGEST_GROUP = 100_000
 
 
 def anchors(data: np.ndarray, length: int, gram: int) -> np.ndarray:
     """Places whose `gram` bytes stand for every string of `length` bytes around them.
 
-    In each such string, the grams with the smallest hash are anchors. They depend on the string alone, so
+    Each place is valued by a hash of its next eight bytes. In every string, the places of lowest
+    value that have `gram` bytes after them are anchors. They depend on the string alone, so
     two equal strings have the same anchors at the same places. About 2 of
     `length - gram` places are anchors.
     """
     width, found = length - gram + 1, []
     for start in range(0, max(0, len(data) - length + 1), SEGMENT):
         piece = data[start : start + SEGMENT + length - 1]
-        places = np.arange(len(piece) - gram + 1)
-        hashes = stretch_hashes(prefix_hashes(piece), places, places + gram)
-        lowest = sliding(hashes, width, np.minimum, np.uint64(2**64 - 1))
-        # A gram is an anchor if it equals the lowest of some window that holds it.
-        edge = np.zeros(width - 1, np.uint64)
-        highest = sliding(np.concatenate([edge, lowest, edge]), width, np.maximum, np.uint64(0))
-        found.append(start + np.flatnonzero(highest[: len(hashes)] == hashes))
+        words = np.ndarray(len(piece) - gram + 1, "<u8", piece, strides=(1,))
+        values = ((words * np.uint64(BASE)) >> np.uint64(32)).astype(np.uint32)
+        lowest = sliding(values, width, np.minimum)
+        # A place is an anchor if its value is the lowest of some window that holds it.
+        edge = np.zeros(width - 1, np.uint32)
+        highest = sliding(np.concatenate([edge, lowest, edge]), width, np.maximum)
+        found.append(start + np.flatnonzero(highest == values))
     return np.unique(np.concatenate(found)) if found else np.zeros(0, np.int64)
 
 
-def sliding(values: np.ndarray, width: int, pick: np.ufunc, neutral: np.uint64) -> np.ndarray:
-    """The smallest or largest value of every window of `width`, from running values of blocks."""
-    blocks = -(-len(values) // width)
-    padded = np.full(blocks * width, neutral, np.uint64)
-    padded[: len(values)] = values
-    grid = padded.reshape(blocks, width)
-    forward = pick.accumulate(grid, axis=1).ravel()
-    backward = pick.accumulate(grid[:, ::-1], axis=1)[:, ::-1].ravel()
-    last = len(values) - width + 1
-    return pick(backward[:last], forward[width - 1 : width - 1 + last])
+def sliding(values: np.ndarray, width: int, pick: np.ufunc) -> np.ndarray:
+    """The smallest or largest value of every window of `width`, from windows that double."""
+    count, reached, best = len(values) - width + 1, 1, values
+    while 2 * reached <= width:
+        best = pick(best[:-reached], best[reached:])
+        reached *= 2
+    return pick(best[:count], best[width - reached : width - reached + count])
 
 
 def shared(one: bytes, two: bytes) -> int:
@@ -73,23 +71,22 @@ def reach(lefts: list[bytes], rights: list[bytes], room: int) -> list[tuple[int,
     over is dropped; otherwise the members that extend alike get that extension.
     """
     count = len(lefts)
-    best_left, best_right = [-1] * count, [-1] * count
     order = sorted(range(count), key=rights.__getitem__)
     by_left = sorted(range(count), key=lefts.__getitem__)
-    place = [0] * count
-    for rank, member in enumerate(by_left):
-        place[member] = rank
+    place = np.empty(count, np.int64)
+    place[by_left] = np.arange(count)
+    by_right = place[order]
+    nearest = lowest_between([shared(lefts[a], lefts[b]) for a, b in pairwise(by_left)])
+    best_left, best_right = np.full(count, -1), np.full(count, -1)
 
     def visit(common: int, low: int, high: int) -> None:
-        members = sorted(order[low : high + 1], key=place.__getitem__)
-        before = -1
-        for here, there in zip(members, [*members[1:], None]):
-            after = -1 if there is None else shared(lefts[here], lefts[there])
-            far = max(before, after)
-            if far + common >= room:
-                best_left[here] = max(best_left[here], far)
-                best_right[here] = max(best_right[here], common)
-            before = after
+        members = np.sort(by_right[low : high + 1])
+        alike = nearest(members[:-1], members[1:])
+        far = np.maximum(np.append(alike, -1), np.insert(alike, 0, -1))
+        enough = far + common >= room
+        chosen = members[enough]
+        best_left[chosen] = np.maximum(best_left[chosen], far[enough])
+        best_right[chosen] = np.maximum(best_right[chosen], common)
 
     stack = [(0, 0)]
     for rank in range(1, count + 1):
@@ -97,10 +94,29 @@ def reach(lefts: list[bytes], rights: list[bytes], room: int) -> list[tuple[int,
         low = rank - 1
         while stack and common < stack[-1][0]:
             depth, low = stack.pop()
-            visit(depth, low, rank - 1)
+            if low < rank - 1:
+                visit(depth, low, rank - 1)
         if rank < count and (not stack or common > stack[-1][0]):
             stack.append((common, low))
-    return list(zip(best_left, best_right, strict=True))
+    return list(zip(best_left[place].tolist(), best_right[place].tolist(), strict=True))
+
+
+def lowest_between(values: list[int]) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
+    """Return a function that gives the lowest of values[start:end] for many ranges at once."""
+    levels = [np.array(values, np.int64)]
+    while len(levels[-1]) > 1 << (len(levels) - 1):
+        step = 1 << (len(levels) - 1)
+        levels.append(np.minimum(levels[-1][:-step], levels[-1][step:]))
+
+    def lowest(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        level = np.frexp(ends - starts)[1] - 1
+        out = np.empty(len(starts), np.int64)
+        for depth in np.unique(level):
+            at = level == depth
+            out[at] = np.minimum(levels[depth][starts[at]], levels[depth][ends[at] - (1 << depth)])
+        return out
+
+    return lowest
 
 
 def repeated_spans(
@@ -130,11 +146,13 @@ def repeated_spans(
     def grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             data, bounds = utf8(batch.column("text"))
-            places = anchors(data, length, gram)
-            owner = np.searchsorted(bounds, places, "right") - 1
-            inside = places + gram <= bounds[owner + 1]
-            places, owner = places[inside], owner[inside]
-            hashes = stretch_hashes(prefix_hashes(data), places, places + gram).view(np.int64)
+            places, _ = _inside(anchors(data, length, gram), bounds, gram)
+            yield pa.RecordBatch.from_arrays([_hashed(data, places, gram)], ["gram"])
+
+    def surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            data, bounds = utf8(batch.column("text"))
+            places, owner = _inside(anchors(data, length, gram), bounds, gram)
             starts = np.maximum(bounds[owner], places - room)
             ends = np.minimum(bounds[owner + 1], places + gram + room)
             view = memoryview(data)
@@ -143,7 +161,7 @@ def repeated_spans(
                 [
                     batch.column("key").take(pa.array(owner)),
                     batch.column("version").take(pa.array(owner)),
-                    pa.array(hashes),
+                    _hashed(data, places, gram),
                     pa.array(places - bounds[owner]),
                     pa.array((places - starts).astype(np.int32)),
                     pa.array((ends - places - gram).astype(np.int32)),
@@ -154,11 +172,19 @@ def repeated_spans(
 
     kind = rows.schema[key].dataType.simpleString()
     versioned = texts.withColumn("version", F.xxhash64("text"))
-    found = versioned.filter(F.octet_length("text") >= length).mapInArrow(
-        grams,
+    long_enough = versioned.filter(F.octet_length("text") >= length)
+    frequent = (
+        long_enough.select("text")
+        .mapInArrow(grams, "gram long")
+        .groupBy("gram")
+        .count()
+        .filter("count > 1")
+        .select("gram")
+    )
+    found = long_enough.mapInArrow(
+        surroundings,
         f"key {kind}, version long, gram long, place long, before int, after int, around binary",
     )
-    frequent = found.groupBy("gram").count().filter("count > 1").select("gram")
     repeated = materialise(found.join(frequent, "gram"))
 
     same = ["gram", "before", "after", "around"]
@@ -214,6 +240,19 @@ def repeated_spans(
     return spans.select("key", "version", F.expr(_JOINED).alias("spans")).withColumnRenamed("key", key)
 
 
+def _inside(places: np.ndarray, bounds: np.ndarray, gram: int) -> tuple[np.ndarray, np.ndarray]:
+    """The places whose gram ends within its text, and the number of that text."""
+    owner = np.searchsorted(bounds, places, "right") - 1
+    whole = places + gram <= bounds[owner + 1]
+    return places[whole], owner[whole]
+
+
+def _hashed(data: np.ndarray, places: np.ndarray, gram: int) -> pa.Array:
+    view = memoryview(data)
+    hashes = [xxhash.xxh3_64_intdigest(view[place : place + gram]) for place in places.tolist()]
+    return pa.array(np.array(hashes, np.uint64).view(np.int64))
+
+
 # Joins sorted spans that touch or overlap: the last one grows, or a new one begins.
 _JOINED = """
     aggregate(spans, cast(array() AS array<struct<start: bigint, end: bigint>>), (done, span) ->
@@ -246,7 +285,8 @@ def _compared(wanted: DataFrame, gram: int, room: int) -> DataFrame:
                 out = []
         yield _extents(out)
 
-    return wanted.repartition("gram").sortWithinPartitions("gram").mapInArrow(run, _EXTENT)
+    tasks = int(wanted.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return wanted.repartition(tasks, "gram").sortWithinPartitions("gram").mapInArrow(run, _EXTENT)
 
 
 def _extents(rows: list[tuple]) -> pa.RecordBatch:
