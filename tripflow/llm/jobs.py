@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 
 from tripflow.llm.bpe import decode, encode, read_ranks
 from tripflow.llm.mixing import Source, mix_sources
+from tripflow.llm.near_text import near_texts
+from tripflow.llm.near_vectors import near_vectors
+from tripflow.llm.nearest import nearest
 from tripflow.llm.repeats import cut_spans, repeated_spans
 from tripflow.llm.sharding import interleave
 from tripflow.llm.storage import materialise
@@ -90,3 +93,18 @@ def token_ids(spark: SparkSession, folder: str, vocabulary: str | None = None) -
         F.sha2("ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Each embedding's class of near-duplicates and its number of links, at a cosine of 0.95 or more."""
+    return near_vectors(read_table(spark, folder, "embeddings"), "vec_id", similarity=0.95)
+
+
+def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's class of near-duplicates and its number of links, on five-word shingles at 0.8 or more."""
+    return near_texts(read_table(spark, folder, "documents"), "doc_id", similarity=0.8, words=5)
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest embeddings found for every vector whose id is divisible by 20."""
+    return nearest(read_table(spark, folder, "embeddings"), "vec_id", F.col("vec_id") % 20 == 0, count=20)
