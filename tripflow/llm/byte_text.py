@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import cache
 
 import numpy as np
@@ -55,3 +56,25 @@ def mixed(values: np.ndarray) -> np.ndarray:
     values = (values ^ (values >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
     values = (values ^ (values >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
     return values ^ (values >> np.uint64(32))
+
+
+def word_hashes(data: np.ndarray, edges: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Start and hash of every word; ASCII white space and the texts' `edges` separate words."""
+    inside = ~((data == 32) | ((data >= 9) & (data <= 13)))
+    begins, ends = inside.copy(), inside.copy()
+    begins[1:] &= ~inside[:-1]
+    ends[:-1] &= ~inside[1:]
+    inner = edges[(edges > 0) & (edges < len(data))]
+    begins[inner] = inside[inner]
+    ends[inner - 1] = inside[inner - 1]
+    first, last = np.flatnonzero(begins), np.flatnonzero(ends) + 1
+    return first, stretch_hashes(prefix_hashes(data), first, last)
+
+
+def in_pieces(bounds: np.ndarray, size: int) -> Iterator[tuple[int, int]]:
+    """Ranges of whole texts of up to about `size` bytes together, to bound memory."""
+    start = 0
+    while start < len(bounds) - 1:
+        stop = max(start + 1, int(np.searchsorted(bounds, bounds[start] + size, "right")) - 1)
+        yield start, stop
+        start = stop

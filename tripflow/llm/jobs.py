@@ -13,11 +13,22 @@ from tripflow.llm.mixing import Source, mix_sources
 from tripflow.llm.near_text import near_texts
 from tripflow.llm.near_vectors import near_vectors
 from tripflow.llm.nearest import nearest
+from tripflow.llm.quality import learn_ratios, resampling_threshold, weigh
 from tripflow.llm.repeats import cut_spans, repeated_spans
 from tripflow.llm.sharding import interleave
 from tripflow.llm.storage import materialise
+from tripflow.llm.surrogates import replace_personal
+from tripflow.llm.urls import judge_urls, page_aliases
 from tripflow.sources.tables import read_table
 
+PAGE_RULES = [
+    ("net", "/", "block"),
+    ("example.net", "/en/", "allow"),
+    ("example.com", "/de/", "block"),
+    ("org", "/fr/", "allow"),
+]
+# Keys the replacements of personal data; set your own, and keep it secret.
+SECRET = "change-me"
 WORD = r"[^\x20\x09-\x0D]+"
 
 
@@ -108,3 +119,23 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 nearest embeddings found for every vector whose id is divisible by 20."""
     return nearest(read_table(spark, folder, "embeddings"), "vec_id", F.col("vec_id") % 20 == 0, count=20)
+
+
+def blocked_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each page may be used, by host and path rules that reach aliases through redirects."""
+    pages = read_table(spark, folder, "pages")
+    rules = spark.createDataFrame(PAGE_RULES, "host string, path string, verdict string")
+    return judge_urls(pages.select("page_id", "url"), "url", rules, page_aliases(pages))
+
+
+def surrogate_documents(spark: SparkSession, folder: str, secret: str = SECRET) -> DataFrame:
+    """All documents with personal data replaced by made-up data of the same kind."""
+    return replace_personal(read_table(spark, folder, "documents"), "doc_id", secret)
+
+
+def quality_selection(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's importance weight and whether resampling towards good text keeps it."""
+    documents = read_table(spark, folder, "documents").select("doc_id", "text")
+    ratios = learn_ratios(documents, read_table(spark, folder, "labels"))
+    weighed = materialise(weigh(documents, ratios).select("doc_id", "log_weight", "draw"))
+    return weighed.withColumn("kept", F.col("draw") >= resampling_threshold(weighed))

@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripflow.llm.byte_text import BASE, mixed, prefix_hashes, stretch_hashes, utf8
+from tripflow.llm.byte_text import BASE, in_pieces, mixed, utf8, word_hashes
 from tripflow.llm.graph import components
 from tripflow.llm.links import link_groups
 from tripflow.llm.storage import materialise
@@ -24,20 +24,9 @@ def shingle_sets(column: pa.Array, words: int) -> Iterator[np.ndarray]:
     Words are what ASCII white space separates. A shorter text is one run; a text without words has none.
     """
     data, bounds = utf8(column)
-    start = 0
-    while start < len(bounds) - 1:  # texts together up to about a segment, to bound memory
-        stop = max(start + 1, int(np.searchsorted(bounds, bounds[start] + SEGMENT, "right")) - 1)
-        piece = data[bounds[start] : bounds[stop]]
-        inside = ~((piece == 32) | ((piece >= 9) & (piece <= 13)))
+    for start, stop in in_pieces(bounds, SEGMENT):
         edges = bounds[start : stop + 1] - bounds[start]
-        begins, ends = inside.copy(), inside.copy()
-        begins[1:] &= ~inside[:-1]
-        ends[:-1] &= ~inside[1:]
-        inner = edges[(edges > 0) & (edges < len(piece))]
-        begins[inner] = inside[inner]
-        ends[inner - 1] = inside[inner - 1]
-        first, last = np.flatnonzero(begins), np.flatnonzero(ends) + 1
-        hashes = stretch_hashes(prefix_hashes(piece), first, last)
+        first, hashes = word_hashes(data[bounds[start] : bounds[stop]], edges)
         runs = np.zeros(max(0, len(hashes) - words + 1), np.uint64)
         for step in range(words):
             runs = runs * np.uint64(BASE) + hashes[step : step + len(runs)]
@@ -51,7 +40,6 @@ def shingle_sets(column: pa.Array, words: int) -> Iterator[np.ndarray]:
                 yield mixed((hashes[low:high] * mixed(places)).sum(keepdims=True))
             else:
                 yield runs[:0]
-        start = stop
 
 
 def sketch(tokens: np.ndarray) -> bytes:
@@ -92,7 +80,8 @@ def near_texts(
     Two texts are linked if the Jaccard similarity of their sets of `words`-word
     runs is at least `similarity`. `component_id` is the smallest key reachable by links,
     and `kept` marks that row. Texts without words, NULL among them, link with
-    nothing. Equal sets are compared once and count as often as they occur. `key` must be unique.
+    nothing. Equal sets are compared once and count as often as they occur. `key` should be
+    unique; rows that repeat one get the same result, from one of their texts.
 
     A chosen-path join finds who to compare: in each of `runs` runs, sets go into
     buckets by shared tokens drawn at random, and buckets above `small` are split again by further
@@ -125,8 +114,8 @@ def near_texts(
     sketched = materialise(
         source.mapInArrow(sketches, f"id {kind}, exact binary, data binary, paths array<long>")
     )
-    distinct = sketched.groupBy("exact").agg(F.min("id").alias("id"), F.count("*").alias("copies"))
-    of_first = sketched.select("id", "data", "paths")
+    distinct = sketched.groupBy("exact").agg(F.min("id").alias("id"), F.count("*").alias("copies")).dropDuplicates(["id"])
+    of_first = sketched.select("id", "data", "paths").dropDuplicates(["id"])
     buckets = _buckets(distinct.select("id").join(of_first, "id"), small, depth)
     met = link_groups(
         buckets.join(of_first.select("id", "data"), "id").withColumn("copies", F.lit(1).cast("long")),
@@ -161,7 +150,12 @@ def near_texts(
             (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
         )
     )
-    placed = sketched.select(F.col("id").alias("placed"), "exact").join(by_set, "exact")
+    placed = (
+        sketched.select(F.col("id").alias("placed"), "exact")
+        .join(by_set, "exact")
+        .groupBy("placed")
+        .agg(F.min("component_id").alias("component_id"), F.max("n_links").alias("n_links"))
+    )
     return (
         source.select("id")
         .join(placed, F.col("id") == F.col("placed"), "left")

@@ -73,7 +73,8 @@ def near_vectors(
     Two vectors are linked if their cosine in double precision is at least
     `similarity`; `component_id` is the smallest key reachable by links, and `kept` marks
     that row. Vectors that `unit_vectors` can't use link with nothing. Equal vectors are
-    compared once and count as often as they occur. `key` must be unique.
+    compared once and count as often as they occur. `key` should be unique; rows that repeat one get the
+    same result, from one of their vectors.
 
     Vectors that share a filter of `cap_filters` are compared exactly. All members of each group
     joined in this way are then compared with each other, so that a pair
@@ -91,7 +92,7 @@ def near_vectors(
             )
 
     usable = materialise(source.mapInArrow(units, f"id {kind}, data binary"))
-    distinct = materialise(usable.groupBy("data").agg(F.min("id").alias("id"), F.count("*").alias("copies")))
+    distinct = materialise(usable.groupBy("data").agg(F.min("id").alias("id"), F.count("*").alias("copies")).dropDuplicates(["id"]))
 
     def filters(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -129,7 +130,11 @@ def near_vectors(
             (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
         )
     )
-    placed = usable.join(classes, "data").select(F.col("id").alias("placed"), "component_id", "n_links")
+    placed = (
+        usable.join(classes, "data")
+        .groupBy(F.col("id").alias("placed"))
+        .agg(F.min("component_id").alias("component_id"), F.max("n_links").alias("n_links"))
+    )
     return (
         source.select("id")
         .join(placed, F.col("id") == F.col("placed"), "left")
