@@ -16,7 +16,7 @@ from tripflow.llm.bpe import encode, read_ranks
 from tripflow.llm.jobs import SECRET, WORD, rising_weights
 from tripflow.llm.mixing import mix_sources, mixed_rows
 from tripflow.llm.near_text import near_texts
-from tripflow.llm.quality import learn_ratios, resampling_threshold, weigh
+from tripflow.llm.quality import learn_ratios, learned_cut, resampling_threshold, weigh
 from tripflow.llm.storage import materialise
 from tripflow.llm.surrogates import replace_personal
 from tripflow.session import checkpoint_dir
@@ -25,9 +25,10 @@ from tripflow.sources.tables import read_table
 
 def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that importance resampling towards good text rejects."""
-    ratios = learn_ratios(docs, read_table(spark, folder, "labels"))
-    weighed = weigh(docs, ratios)
-    threshold = resampling_threshold(materialise(weighed.select("log_weight", "draw")))
+    labels = read_table(spark, folder, "labels")
+    weighed = weigh(docs, learn_ratios(docs, labels))
+    narrow = materialise(weighed.select("doc_id", "log_weight", "draw"))
+    threshold = resampling_threshold(narrow, learned_cut(narrow, labels))
     return weighed.filter(F.col("draw") >= threshold).select(*docs.columns)
 
 

@@ -13,7 +13,7 @@ from tripflow.llm.mixing import Source, mix_sources
 from tripflow.llm.near_text import near_texts
 from tripflow.llm.near_vectors import near_vectors
 from tripflow.llm.nearest import nearest
-from tripflow.llm.quality import learn_ratios, resampling_threshold, weigh
+from tripflow.llm.quality import learn_ratios, learned_cut, resampling_threshold, weigh
 from tripflow.llm.repeats import cut_spans, repeated_spans
 from tripflow.llm.sharding import interleave
 from tripflow.llm.storage import materialise
@@ -136,6 +136,8 @@ def surrogate_documents(spark: SparkSession, folder: str, secret: str = SECRET)
 def quality_selection(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's importance weight and whether resampling towards good text keeps it."""
     documents = read_table(spark, folder, "documents").select("doc_id", "text")
-    ratios = learn_ratios(documents, read_table(spark, folder, "labels"))
+    labels = read_table(spark, folder, "labels")
+    ratios = learn_ratios(documents, labels)
     weighed = materialise(weigh(documents, ratios).select("doc_id", "log_weight", "draw"))
-    return weighed.withColumn("kept", F.col("draw") >= resampling_threshold(weighed))
+    threshold = resampling_threshold(weighed, learned_cut(weighed, labels))
+    return weighed.withColumn("kept", F.col("draw") >= threshold)

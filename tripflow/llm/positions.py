@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import MapType, StructType
 
-ROWS_PER_PART = 100_000
+ROWS_PER_PART = 10_000
 
 
 def row_hash(frame: DataFrame, seed: int) -> Column:

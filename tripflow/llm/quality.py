@@ -17,6 +17,7 @@ BUCKETS = 1 << 19
 REPEATED = BUCKETS  # stands for a word that occurs five times in a row
 SLICES = 32
 SEGMENT = 1 << 18
+SAMPLE_ROWS = 20_000
 
 
 def grams(column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
@@ -89,7 +90,7 @@ def log_ratios(target: np.ndarray, raw: np.ndarray) -> np.ndarray:
         return np.zeros(len(raw), np.float32)
     expected = raw * np.median(target[usual] / raw[usual])
     ratio = np.log((target + 1) / (expected + 1))
-    certain = np.abs(target - expected) > 3.5 * np.sqrt(expected + 1)
+    certain = np.abs(target - expected) > 2.5 * np.sqrt(expected + 1)
     return np.where(certain & (np.abs(ratio) > 2), ratio, 0).astype(np.float32)
 
 
@@ -117,40 +118,59 @@ def weigh(rows: DataFrame, ratios: np.ndarray, text: str = "text", seed: int = 3
     return weighed.withColumn("draw", F.col("log_weight") - F.log(-F.log(chance)))
 
 
-def resampling_threshold(weighed: DataFrame) -> float:
+def learned_cut(weighed: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) -> float:
+    """The `log_weight` that best parts good from other labelled documents, both kinds counting alike."""
+    found = weighed.join(F.broadcast(labelled(labels, sample_rows)), "doc_id").select("log_weight", "good").toPandas()
+    weights, good = found["log_weight"].to_numpy(), found["good"].to_numpy(bool)
+    if good.all() or not good.any():
+        return float("-inf")
+    levels = np.unique(weights)
+    kept_good = 1 - np.searchsorted(np.sort(weights[good]), levels) / good.sum()
+    kept_bad = 1 - np.searchsorted(np.sort(weights[~good]), levels) / (~good).sum()
+    best = int(np.argmax(kept_good - kept_bad))
+    return float(levels[best] + levels[max(best - 1, 0)]) / 2
+
+
+def resampling_threshold(weighed: DataFrame, cut: float) -> float:
     """The `draw` that a row needs to be among the top k, which samples rows in proportion to their weights.
 
-    k is the number of rows that rejection sampling would accept: the sum of all weights, each at most 1.
-    Rows are counted in narrow ranges of `draw`; only the range that holds the k-th row is sorted.
+    k is the number of rows that weigh at least `cut`. Rows are counted in narrow ranges of `draw`; only the range
+    that holds the k-th row is sorted.
     """
     ranged = weighed.select("draw", "log_weight", F.floor(F.col("draw") * 1000).alias("range"))
     counts = (
         ranged.groupBy("range")
-        .agg(F.count("*").alias("n"), F.sum(F.exp(F.least("log_weight", F.lit(0.0)))).alias("accepted"))
+        .agg(F.count("*").alias("n"), F.count_if(F.col("log_weight") >= cut).alias("good"))
         .select(
             "range", "n",
             F.expr("sum(n) OVER (ORDER BY range DESC)").alias("until"),
-            F.expr("round(sum(accepted) OVER ())").alias("k"),
+            F.expr("sum(good) OVER ()").alias("k"),
         )
     )
     last = counts.filter("until >= k AND until - n < k").first()
     if last is None:
-        return float("-inf")
+        return float("inf")
     place = int(last["k"] - (last["until"] - last["n"]))
     inside = ranged.filter(F.col("range") == last["range"]).select("draw").orderBy(F.desc("draw")).limit(place)
     return float(inside.agg(F.min("draw")).first()[0])
 
 
-def learn_ratios(documents: DataFrame, labels: DataFrame, sample_rows: int = 20_000) -> np.ndarray:
+def labelled(labels: DataFrame, sample_rows: int) -> DataFrame:
+    """At most `sample_rows` labelled documents, chosen by a hash of their id, and whether each is `good`."""
+    return (
+        labels.groupBy("doc_id")
+        .agg(F.min(F.expr("quality <=> 1 AND toxic <=> 0")).alias("good"))
+        .orderBy(F.xxhash64("doc_id"))
+        .limit(sample_rows)
+    )
+
+
+def learn_ratios(documents: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) -> np.ndarray:
     """Fit the two n-gram models: labelled good texts as the target, all documents as the raw text.
 
     `labels` has `doc_id`, `quality` and `toxic`; good texts have quality 1 and toxic 0. At most
     `sample_rows` labelled documents are used, chosen by a hash of their id.
     """
-    good = (
-        labels.filter("quality = 1 AND toxic = 0")
-        .select("doc_id").distinct()
-        .orderBy(F.xxhash64("doc_id")).limit(sample_rows)
-    )
+    good = labelled(labels, sample_rows).filter("good").select("doc_id")
     target = documents.select("doc_id", "text").join(F.broadcast(good), "doc_id")
     return log_ratios(count_grams(target), count_grams(documents))
