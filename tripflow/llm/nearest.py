@@ -162,10 +162,11 @@ def nearest(
                 asking = slice(start, start + 500)
                 scores = values[asking] @ values[:first].T
                 scores[order[asking][:, None] == order[None, :first]] = -np.inf
-                best = _best(scores, count)
-                owner, place_ = np.nonzero(best)
+                # A matrix product rounds by position: equal vectors must tie, and all trees agree on a score.
+                owner, found_at = np.nonzero(_best(np.round(scores, 12), count))
+                exact = (values[owner + start] * values[found_at]).sum(axis=1)
                 yield pa.RecordBatch.from_arrays(
-                    [ids.take(pa.array(owner + start)), ids.take(pa.array(place_)), pa.array(scores[owner, place_])],
+                    [ids.take(pa.array(owner + start)), ids.take(pa.array(found_at)), pa.array(exact)],
                     ["query_id", "id", "score"],
                 )
 
