@@ -105,3 +105,29 @@ def test_box_text_never_uses_exponents(spark):
     assert df.select(bbox_text("a", "b", "c", "d").alias("t")).first()["t"] == "0.0001,9.8,-1.0,10.199661"
     empty = spark.createDataFrame([(None, None, None, None)], "a double, b double, c double, d double")
     assert empty.select(bbox_text("a", "b", "c", "d").alias("t")).first()["t"] is None
+
+
+def test_final_line_break_and_large_numbers(spark):
+    from pyspark.sql import functions as F
+    from tripflow.functions.geo import double_text, plain_number
+    from tripflow.functions.time import parse_departure
+
+    row = spark.range(1).select(
+        parse_departure(F.lit("2024-05-01 10:00:00\n")).alias("time"),
+        plain_number(F.lit("12.5\n")).alias("number"),
+        *[double_text(F.lit(value)).alias(name) for name, value in (("large", 123456789.0), ("small", 1e-4), ("huge", 1e25))],
+    ).first()
+    assert (row.time, row.number, row.large, row.small) == (None, None, "123456789.0", "0.0001")
+    assert row.huge == "10000000000000000000000000.0"
+
+
+def test_doubled_quotes_stay_in_their_field(spark):
+    from pyspark.sql import functions as F
+    from tripflow.sources.deliveries import split_deliveries
+
+    rows = [("region,a,b,c,d", 0), ('"Port ""X"", East",p,q,r,s', 1)]
+    raw = spark.createDataFrame(rows, "value string, pos long").select(
+        "value", F.lit("landing/x.csv").alias("path"), F.lit(9).cast("long").alias("size_bytes"),
+        F.lit("2024-05-01").cast("timestamp_ntz").alias("landed_at"), F.lit(0).cast("long").alias("block"), "pos")
+    line = split_deliveries(raw, 2)[1].first()
+    assert (line.region, line.origin_coord, line.datasource) == ('Port "X", East', "p", "s")

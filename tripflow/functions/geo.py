@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tripflow.functions.text import col, na_to_null
 
 # A plain decimal number: optional sign, digits with an optional fraction; no exponent.
-PLAIN_NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+PLAIN_NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 
 
 def plain_number(text: Column) -> Column:
@@ -34,9 +34,11 @@ def point_lat(c: Column | str) -> Column:
 def double_text(c: Column | str) -> Column:
     """Shortest decimal text of a double, never in exponent form (1.0E-4 gives 0.0001)."""
     s = col(c).cast("string")
-    expanded = F.regexp_replace(
-        F.regexp_replace(s.cast("decimal(38,30)").cast("string"), "0+$", ""), r"\.$", ".0")
-    return F.when(s.contains("E"), expanded).otherwise(s)
+    # Small values need places after the point, large ones before it; no double text has more than 17 digits.
+    fraction = s.try_cast("decimal(38,30)").cast("string")
+    whole = s.try_cast("decimal(38,6)").cast("string")
+    expanded = F.regexp_replace(F.regexp_replace(F.coalesce(fraction, whole), "0+$", ""), r"\.$", ".0")
+    return F.when(s.contains("E"), F.coalesce(expanded, s)).otherwise(s)
 
 
 def bbox_text(min_lat: Column | str, min_lon: Column | str,

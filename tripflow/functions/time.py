@@ -13,7 +13,7 @@ from tripflow.functions.text import col, na_to_null
 
 # Accepted departure text: optional spaces, a date, optionally a space or 'T'
 # and a time with up to six fraction digits, optional spaces.
-DEPARTURE_PATTERN = r"^ *[0-9]{4}-[0-9]{2}-[0-9]{2}([ T][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?)? *$"
+DEPARTURE_PATTERN = r"^ *[0-9]{4}-[0-9]{2}-[0-9]{2}([ T][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?)? *\z"
 
 
 def parse_departure(text: Column | str) -> Column:

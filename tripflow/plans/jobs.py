@@ -122,8 +122,7 @@ def once(name: str) -> str:
 
 
 def _message(exc: BaseException) -> str:
-    text = "".join(traceback.format_exception_only(type(exc), exc)).strip()
-    return text[:4000]
+    return "".join(traceback.format_exception_only(type(exc), exc)).strip()
 
 
 def delivery_id(path="path", size="size_bytes", landed="landed_at") -> F.Column:
