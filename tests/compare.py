@@ -9,7 +9,7 @@ from datetime import datetime, date, timedelta
 import duckdb
 
 TABLES = ("landing_files", "trip_lines", "audit_events", "prior_trips", "gazetteer",
-          "prior_weekly", "prior_regions")
+          "prior_weekly", "prior_regions", "stats_requests")
 
 
 def data_dir(scale: str) -> str:

@@ -63,6 +63,29 @@ WHERE w.region = 'Valmora' AND w.week_number = 22 AND w.year = 2024
 """
 
 
+def region_week_lookup_many(spark: SparkSession, folder: str) -> DataFrame:
+    """Every request for a region-week with its country, daily average and box, if such a week is stored."""
+    stored = (
+        weekly_stats_enriched(spark, folder)
+        .dropDuplicates(list(WEEK_KEY))
+        .select(*WEEK_KEY, F.lit(True).alias("found"), "country",
+                F.col("avg_trips_daily").alias("weekly_avg"), F.col("region_bounding_box").alias("bounding_box"))
+    )
+    return read_table(spark, folder, "stats_requests").join(stored, list(WEEK_KEY), "left").select(
+        "request_id", *WEEK_KEY, F.coalesce("found", F.lit(False)).alias("found"),
+        "country", "weekly_avg", "bounding_box")
+
+
+REGION_WEEK_LOOKUP_MANY_SQL = """
+SELECT q.request_id, q.region, q.week_number, q.year, w.region IS NOT NULL AS found,
+       CASE WHEN w.region IS NOT NULL THEN r.country END AS country, w.avg_trips_daily AS weekly_avg,
+       CASE WHEN w.region IS NOT NULL THEN r.region_bounding_box END AS bounding_box
+FROM stats_requests q
+LEFT JOIN (SELECT DISTINCT region, week_number, year, avg_trips_daily FROM prior_weekly) w USING (region, week_number, year)
+LEFT JOIN prior_regions r ON r.region = q.region
+"""
+
+
 def weekly_upsert_changes(spark: SparkSession, folder: str) -> DataFrame:
     """What a weekly upsert would do to each region-week: insert, update, same or keep."""
     new = weekly_region_stats(spark, folder).select(*WEEK_KEY, F.col("total_trips").alias("new_total"))
