@@ -17,7 +17,7 @@ def table(spark, texts):
     return spark.createDataFrame([(i, t, "x", "x", "x") for i, t in enumerate(texts)], TEXTS)
 
 
-def test_tokens_match_the_reference_library_and_decode_back(spark):
+def test_tokens_match_tiktoken_and_decode_back(spark):
     tokens = bpe.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
     pattern = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
     known = tiktoken.Encoding(
