@@ -2,9 +2,8 @@
 
 A landed file is routed by its exact name to one provider's bronze table. A
 routed file fails as a whole when it is empty, when its header does not have
-five comma-separated fields, or when any line has six fields; otherwise each
-line of four or five fields loads, blank lines are skipped and short lines are
-padded with NULL. '' and the NA tokens become NULL; other text is kept as
+five fields, when any line has more, or when a quoted field never closes;
+otherwise every line loads but blank ones, and short lines are padded with NULL. '' and the NA tokens become NULL; other text is kept as
 delivered.
 """
 
@@ -13,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tripflow.functions.csv import UNCLOSED, field_count
 from tripflow.functions.text import na_to_null
 from tripflow.operators.joins import join_small
 
@@ -30,6 +30,11 @@ FIELD_COUNT = 5
 DATA_FIELDS = ("region", "origin_coord", "destination_coord", "datetime", "datasource")
 
 
+def is_loadable() -> Column:
+    """Whether a line has fields, and not more than a provider file carries."""
+    return F.col("field_count").between(1, FIELD_COUNT)
+
+
 def _case(column: Column, pairs) -> Column:
     expr = None
     for key, value in pairs:
@@ -69,15 +74,16 @@ def line_stats(lines: DataFrame) -> DataFrame:
     fc = F.col("field_count")
     return lines.groupBy("file_id").agg(
         F.count(F.lit(1)).alias("line_rows"),
-        F.count(F.when(fc.isin(4, 5), 1)).alias("loadable_rows"),
+        F.count(F.when(is_loadable(), 1)).alias("loadable_rows"),
         F.count(F.when(fc == 0, 1)).alias("blank_lines"),
-        F.count(F.when(fc == 6, 1)).alias("long_lines"),
+        F.count(F.when(fc > FIELD_COUNT, 1)).alias("long_lines"),
+        F.count(F.when(fc == UNCLOSED, 1)).alias("unclosed_lines"),
     )
 
 
 def header_fields(header: Column | str = "header") -> Column:
     c = F.col(header) if isinstance(header, str) else header
-    return F.size(F.split(c, ",", -1))
+    return field_count(c)
 
 
 def file_verdicts(files: DataFrame, lines: DataFrame) -> DataFrame:
@@ -92,10 +98,13 @@ def file_verdicts(files: DataFrame, lines: DataFrame) -> DataFrame:
     failure = (
         F.when(target.isNull(), F.lit(None).cast("string"))
         .when((F.col("size_bytes") == 0) | F.col("header").isNull(), F.lit("empty file"))
+        .when(n_header == UNCLOSED, F.lit("a quote in the header never closes"))
         .when(n_header != FIELD_COUNT,
               F.concat(F.lit("header has "), n_header.cast("string"), F.lit(" fields, expected 5")))
-        .when(F.coalesce(F.col("long_lines"), F.lit(0)) > 0,
-              F.concat(F.col("long_lines").cast("string"), F.lit(" line(s) with 6 fields")))
+        .when(F.col("long_lines") > 0,
+              F.concat(F.col("long_lines").cast("string"), F.lit(f" line(s) with more than {FIELD_COUNT} fields")))
+        .when(F.col("unclosed_lines") > 0,
+              F.concat(F.col("unclosed_lines").cast("string"), F.lit(" line(s) with a quote that never closes")))
     )
     outcome = (
         F.when(target.isNull() | ~is_listed(), F.lit("skipped"))
@@ -116,12 +125,12 @@ def file_verdicts(files: DataFrame, lines: DataFrame) -> DataFrame:
             "blank_lines": F.coalesce(F.col("blank_lines"), F.lit(0)).cast("long"),
             "line_rows": F.coalesce(F.col("line_rows"), F.lit(0)).cast("long"),
         })
-        .drop("loadable_rows", "long_lines")
+        .drop("loadable_rows", "long_lines", "unclosed_lines")
     )
 
 
 def loaded_lines(files: DataFrame, lines: DataFrame) -> DataFrame:
-    """Lines that reach bronze: four- or five-field lines of files that load.
+    """Lines that reach bronze: all lines with fields of the files that load.
 
     Columns: bronze_table, provider_rank, file_id, path, landed_at, line_no, field_count and
     the five data fields after the NA rule.
@@ -133,7 +142,7 @@ def loaded_lines(files: DataFrame, lines: DataFrame) -> DataFrame:
                 F.col("target_table").alias("bronze_table"), "provider_rank")
     )
     return (
-        join_small(lines.where(F.col("field_count").isin(4, 5)), loaded, "file_id")
+        join_small(lines.where(is_loadable()), loaded, "file_id")
         .select(
             "bronze_table", "provider_rank", "file_id", "path", "landed_at", "line_no", "field_count",
             *[na_to_null(c).alias(c) for c in DATA_FIELDS],

@@ -13,8 +13,10 @@ import uuid
 from collections.abc import Callable
 from dataclasses import dataclass, field
 from datetime import datetime, timezone
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
@@ -22,7 +24,7 @@ from tripflow.functions import uuid_from_text
 from tripflow.operators.audit import fold_log
 from tripflow.operators.joins import join_small
 from tripflow.operators.geo import dimension_rows, region_bbox, region_country, with_origin_point
-from tripflow.operators.landing import BRONZE_TABLES, DATA_FIELDS, PROVIDER_RANK, file_verdicts
+from tripflow.operators.landing import BRONZE_TABLES, DATA_FIELDS, PROVIDER_RANK, file_verdicts, is_loadable
 from tripflow.operators.marts import WEEK_KEY, countable, weekly_counts, with_week
 from tripflow.operators.merge import insert_if_absent, upsert
 from tripflow.operators.schemas import (
@@ -98,17 +100,21 @@ class Run:
         events = self.warehouse.read(AUDIT_EVENTS.name, AUDIT_EVENTS.schema).where(F.col("run_id") == self.run_id)
         return fold_log(events)
 
-    def quarantine(self, rows: DataFrame, target: str, reason: str, detail=None, tag: str = "") -> None:
-        """Divert rows with a reason. Each (target, reason) keeps one batch, replaced by
-        the next run that recomputes it, so reruns never grow the quarantine."""
-        q = rows.select(
-            F.lit(target).alias("target_table"), F.lit(reason).alias("reason"),
+    def quarantine(self, rows: DataFrame, target: str, faults: dict[str, Column], tag: str) -> None:
+        """Copy each row to the quarantine once for every fault it has (reason -> condition).
+
+        Each tag keeps one batch, replaced by the next run that recomputes it,
+        so reruns never grow the quarantine.
+        """
+        reasons = F.array(*[F.when(fault, F.lit(reason)) for reason, fault in faults.items()])
+        faulty = rows.where(reduce(or_, faults.values())).withColumn("reason", F.explode(F.array_compact(reasons)))
+        q = faulty.select(
+            F.lit(target).alias("target_table"), "reason",
             *[F.col(c) if c in rows.columns else F.lit(None).alias(c)
               for c in ("bronze_table", "file_id", "line_no", "region", "origin_coord", "datetime")],
-            (detail if detail is not None else F.lit(None).cast("string")).alias("detail"),
             F.lit(self.run_id).alias("run_id"), F.lit(self.now()).cast("timestamp_ntz").alias("quarantined_at"),
         )
-        self.warehouse.append(QUARANTINE.name, conform(q, QUARANTINE), tag or reason)
+        self.warehouse.append(QUARANTINE.name, conform(q, QUARANTINE), tag)
 
 
 def once(name: str) -> str:
@@ -185,10 +191,10 @@ def plan_deliveries(run: Run, files: DataFrame, lines: DataFrame) -> DataFrame:
 
 
 def bronze_lines(lines: DataFrame, plan: DataFrame, extracted_at: datetime, inserted_at: datetime) -> DataFrame:
-    """Rows a batch appends to bronze: four- and five-field lines of files that load."""
+    """Rows a batch appends to bronze: all lines with fields of the files that load."""
     load = plan.where(F.col("outcome") == "loaded").select(
         "file_id", "load_id", "landed_at", F.col("target_table").alias("bronze_table"))
-    rows = join_small(lines.where(F.col("field_count").isin(4, 5)), load, "file_id")
+    rows = join_small(lines.where(is_loadable()), load, "file_id")
     return conform(rows.select(
         "bronze_table", "file_id", "line_id", "line_no", "landed_at",
         *[na_to_null(c).alias(c) for c in DATA_FIELDS],
@@ -243,14 +249,13 @@ def ingest_bronze(run: Run, files: DataFrame, lines: DataFrame) -> DataFrame:
     plan = plan_deliveries(run, files, lines)
     run.warehouse.append(AUDIT_EVENTS.name, plan_events(run, plan, True), once(f"{run.run_id}-bronze-start"))
     try:
-        folder = write_bronze(run, lines, plan)
+        record_loads(run, plan, write_bronze(run, lines, plan))
     except Exception as exc:
         failed = plan.withColumn("outcome", F.when(F.col("outcome") == "loaded", F.lit("failed"))
                                  .otherwise(F.col("outcome"))).withColumn(
             "failure", F.coalesce(F.col("failure"), F.lit(_message(exc))))
         run.warehouse.append(AUDIT_EVENTS.name, plan_events(run, failed, False), once(f"{run.run_id}-bronze-end"))
         return failed
-    record_loads(run, plan, folder)
     run.warehouse.append(AUDIT_EVENTS.name, plan_events(run, plan, False), once(f"{run.run_id}-bronze-end"))
     return plan
 
@@ -281,14 +286,14 @@ def archive_loaded(run: Run, plan: DataFrame, landing_root: str, archive_root: s
     return moved
 
 
-def ingest_landing_folder(run: Run, landing_root: str, archive_root: str, pattern: str = "*/*/*") -> DataFrame:
-    """Load the CSV deliveries under ``landing_root`` once each, then archive the loaded files.
+def ingest_landing_folder(run: Run, landing_root: str, archive_root: str) -> DataFrame:
+    """Load the CSV deliveries at any depth under ``landing_root`` once each, then archive the loaded files.
 
     Returns the load plan (one row per routable file with its outcome).
     """
     from tripflow.sources.deliveries import read_deliveries
 
-    files, lines = read_deliveries(run.spark, f"{landing_root.rstrip('/')}/{pattern}")
+    files, lines = read_deliveries(run.spark, landing_root)
     plan = ingest_bronze(run, files, lines)
     archive_loaded(run, plan, landing_root, archive_root)
     return plan
@@ -317,21 +322,39 @@ def _ranked(bronze: DataFrame) -> DataFrame:
     return bronze.withColumn("provider_rank", rank.cast("int"))
 
 
-def unprocessed_bronze(warehouse: Warehouse) -> DataFrame:
-    """Bronze loads the silver build has not consumed yet (by load_id)."""
-    done = warehouse.read(SILVER_PROGRESS.name, SILVER_PROGRESS.schema).select("load_id").distinct()
-    return read_bronze(warehouse).join(done, "load_id", "left_anti")
+def pending_loads(warehouse: Warehouse) -> DataFrame:
+    """Manifest entries of the loaded deliveries that no successful silver step has consumed yet."""
+    done = warehouse.read(SILVER_PROGRESS.name, SILVER_PROGRESS.schema).select("load_id")
+    manifest = warehouse.read(MANIFEST.name, MANIFEST.schema)
+    return manifest.where(F.col("outcome") == "loaded").join(done, "load_id", "left_anti")
+
+
+def read_loads(warehouse: Warehouse, loads: DataFrame) -> DataFrame:
+    """Bronze rows of the given manifest entries; no other load's folder is opened."""
+    folders = sorted(r["bronze_folder"] for r in loads.select("bronze_folder").distinct().collect())
+    rows = warehouse.read_folders("bronze", BRONZE.schema, folders)
+    return join_small(rows, loads.select("load_id").distinct(), "load_id", "left_semi")
 
 
-def silver_candidates(bronze: DataFrame, silver: DataFrame, now: datetime) -> DataFrame:
-    """New silver rows: first trip per key not yet stored, plus unstored trips without a key."""
-    first = first_per_key(bronze)
-    keyed = insert_if_absent(silver, first.where(F.col("similarity_key").isNotNull()), "similarity_key")
-    unkeyed = first.where(F.col("similarity_key").isNull())
-    new = keyed.unionByName(unkeyed).withColumn("trip_id", trip_id())
-    new = new.join(silver.select("trip_id"), "trip_id", "left_anti")
-    return conform(new.withColumns({
-        "inserted_at": F.lit(now).cast("timestamp_ntz"), "layer": F.lit("silver")}), SILVER)
+def silver_candidates(run: Run, rows: DataFrame) -> DataFrame:
+    """New silver rows: first trip per key not yet stored, plus unstored trips without a key.
+
+    The batch's own first trips are written to shared storage once. A key
+    contains its departure hour, so only the stored months in which they
+    depart can hold it, along with stored keys without a time.
+    """
+    first = conform(first_per_key(rows).withColumns({
+        "trip_id": trip_id(), "inserted_at": F.lit(run.now()).cast("timestamp_ntz"), "layer": F.lit("silver")}),
+        SILVER).checkpoint(eager=True)
+    keyed = first.where(F.col("similarity_key").isNotNull())
+    months = [r["month"] for r in keyed.select(
+        (F.year("departure_time") * 12 + F.month("departure_time")).alias("month")).distinct().collect()]
+    own = f"{run.run_id}-silver"
+    stored = read_silver(run.warehouse, F.col("dep_year").isNull()
+                         | (F.col("dep_year") * 12 + F.col("dep_month")).isin(months), exclude_batch=own)
+    keyless = F.col("similarity_key").isNull()
+    return insert_if_absent(stored, keyed, "similarity_key").unionByName(insert_if_absent(
+        read_silver(run.warehouse, exclude_batch=own).where(keyless), first.where(keyless), "trip_id"))
 
 
 def build_silver(run: Run) -> dict[str, tuple[str, int]]:
@@ -354,31 +377,29 @@ def build_silver(run: Run) -> dict[str, tuple[str, int]]:
 
     errors: dict[str, str] = {}
     try:
-        fresh = unprocessed_bronze(wh)
-        if fresh.limit(1).count() == 0:
+        pending = pending_loads(wh)
+        if pending.isEmpty():
             # Nothing new: write nothing, so a replayed batch never replaces the
             # rows its earlier attempt already inserted.
             for t in steps:
                 result[t] = ("success", 0)
             return finish()
-        keyed = derive_trip_columns(_ranked(fresh))
-        invalid = keyed.where(F.col("datetime_invalid"))
+        keyed = derive_trip_columns(_ranked(read_loads(wh, pending)))
         failed: dict[str, str] = {}
         if run.on_invalid == "fail":
-            bad = invalid.groupBy("bronze_table").agg(F.count(F.lit(1)).alias("n")).collect()
+            bad = keyed.where("datetime_invalid").groupBy("bronze_table").agg(F.count(F.lit(1)).alias("n")).collect()
             failed = {r["bronze_table"]: f"{r['n']} line(s) with an unparsable datetime" for r in bad}
         else:
-            run.quarantine(invalid, SILVER.name, "bad_datetime", tag=f"silver-{run.run_id}")
+            run.quarantine(keyed, SILVER.name, {"bad_datetime": F.col("datetime_invalid")}, f"silver-{run.run_id}")
         valid = keyed.where(~F.col("datetime_invalid") & ~F.col("bronze_table").isin(*failed.keys())
                             if failed else ~F.col("datetime_invalid"))
-        silver = wh.read(SILVER.name, SILVER.schema, exclude_batch=f"{run.run_id}-silver")
-        new = silver_candidates(valid, silver, run.now())
+        new = silver_candidates(run, valid)
         obs = Observation(f"silver-{run.run_id}")
         new = new.observe(obs, *[F.count(F.when(F.col("provider_rank") == r, 1)).alias(str(r))
                                  for r in PROVIDER_RANK.values()])
         write_silver(wh, new, f"{run.run_id}-silver")
         counts = obs.get
-        consumed = fresh.where(~F.col("bronze_table").isin(*failed.keys())) if failed else fresh
+        consumed = pending.where(~F.col("bronze_table").isin(list(failed)))
         wh.append(SILVER_PROGRESS.name, consumed.select("load_id", "bronze_table").distinct().select(
             "load_id", "bronze_table", F.lit(run.run_id).alias("run_id"),
             F.lit(run.now()).cast("timestamp_ntz").alias("recorded_at")), once(f"{run.run_id}-silver"))
@@ -396,13 +417,13 @@ def build_silver(run: Run) -> dict[str, tuple[str, int]]:
     return finish()
 
 
-def read_silver(warehouse: Warehouse, years: list[int] | None = None) -> DataFrame:
-    """Silver rows; with ``years``, only departures in those calendar years (pruned by folder)."""
-    if years is None:
-        return warehouse.read(SILVER.name, SILVER.schema)
+def read_silver(warehouse: Warehouse, where: Column | None = None, exclude_batch: str | None = None) -> DataFrame:
+    """Silver rows; ``where`` may name dep_year and dep_month, the departure's, to prune folders."""
+    if where is None:
+        return warehouse.read(SILVER.name, SILVER.schema, exclude_batch)
     schema = StructType([*SILVER.schema.fields, StructField("dep_year", IntegerType()),
                          StructField("dep_month", IntegerType())])
-    return warehouse.read(SILVER.name, schema, where=F.col("dep_year").isin(*years))
+    return warehouse.read(SILVER.name, schema, exclude_batch, where).select(*SILVER.columns)
 
 
 # Gold ---------------------------------------------------------------------
@@ -419,7 +440,7 @@ def recount_touched_weeks(run: Run, new_rows: DataFrame) -> int:
     years = [r["year"] for r in touched.select("year").distinct().collect()]
     if not years:
         return 0
-    silver = with_week(countable(read_silver(run.warehouse, years)))
+    silver = with_week(countable(read_silver(run.warehouse, F.col("dep_year").isin(years))))
     counts = weekly_counts(silver.join(touched, list(WEEK_KEY), "left_semi").drop("week_number", "year"))
     return upsert_weekly_counts(run, counts)
 
@@ -432,8 +453,8 @@ def build_weekly(run: Run) -> int:
     """
     wh = run.warehouse
     silver = read_silver(wh)
-    missing = silver.where(F.col("region").isNull() | F.col("departure_time").isNull())
-    run.quarantine(missing, WEEKLY.name, "missing_region_or_time", tag="weekly")
+    run.quarantine(silver, WEEKLY.name, {"null_region": F.col("region").isNull(),
+                                         "null_departure_time": F.col("departure_time").isNull()}, "weekly")
     return upsert_weekly_counts(run, weekly_counts(silver))
 
 
@@ -494,10 +515,9 @@ def build_dimension(run: Run, gazetteer: DataFrame, load_ids: list[str] | None =
         where = where & F.col("load_id").isin(*load_ids)
     rows = read_bronze(wh, where)
     pts = with_origin_point(rows)
-    bad = pts.where(F.col("region").isNull() | (F.col("origin_coord").isNotNull() & ~F.col("origin_valid")))
-    run.quarantine(bad, DIMENSION.name, "bad_origin_or_region",
-                   F.when(F.col("region").isNull(), F.lit("no region")).otherwise(F.lit("unparsable origin")),
-                   tag=f"dimension-{run.run_id}" if load_ids is not None else "dimension")
+    run.quarantine(pts, DIMENSION.name, {"null_region": F.col("region").isNull(),
+                                         "bad_origin": F.col("origin_coord").isNotNull() & ~F.col("origin_valid")},
+                   f"dimension-{run.run_id}" if load_ids is not None else "dimension")
     stored = wh.read_snapshot(DIMENSION.name, DIMENSION.schema)
     box = region_bbox(rows)
     if load_ids is not None:

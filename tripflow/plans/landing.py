@@ -175,7 +175,7 @@ def bronze_quality_report(spark: SparkSession, folder: str) -> DataFrame:
         F.count(F.when(bad_point("origin_coord"), 1)).alias("bad_origin"),
         F.count(F.when(bad_point("destination_coord"), 1)).alias("bad_destination"),
         F.count(F.when(F.col("origin_coord").isNull() | F.col("destination_coord").isNull(), 1)).alias("null_coord"),
-        F.count(F.when(F.col("field_count") == 4, 1)).alias("short_lines"),
+        F.count(F.when(F.col("field_count") < 5, 1)).alias("short_lines"),
     )
     return counts.join(repeats, "file_id").withColumn("exact_repeats", F.col("exact_repeats").cast("long"))
 

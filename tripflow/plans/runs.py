@@ -8,20 +8,23 @@ the written tables.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripflow.operators.landing import BRONZE_TABLES
+from tripflow.operators.landing import BRONZE_TABLES, DATA_FIELDS
 from tripflow.operators.marts import WEEK_KEY, enrich_weekly, weekly_counts
 from tripflow.operators.schemas import QUARANTINE
 from tripflow.plans import jobs
-from tripflow.plans.sql import with_loaded
+from tripflow.plans.sql import point_part, with_loaded
 from tripflow.plans.warehouse import Warehouse, count_of
 from tripflow.session import work_folder
 from tripflow.sources import read_table
+from tripflow.sources.deliveries import split_texts
+from tripflow.sources.tables import spread
 
 
 @dataclass
@@ -43,6 +46,13 @@ def fresh_run(spark: SparkSession, name: str, **kw) -> jobs.Run:
     return jobs.Run(Warehouse(spark, work_folder(spark, name)), **kw)
 
 
+def _step(run: jobs.Run, table: str, source: str, work: Callable[[], int]) -> None:
+    """Run one logged step on its own; unlike in a whole run, its failure ends the job."""
+    status, _ = run.logged(table, source, work)
+    if status == "fail":
+        raise RuntimeError(run.outcomes().where(F.col("table_name") == table).first()["error_message"])
+
+
 BRONZE_COLUMNS = ["bronze_table", "file_id", "line_no", "region", "origin_coord", "destination_coord",
                   "datetime", "datasource"]
 
@@ -60,6 +70,22 @@ def lineage_stamp(spark: SparkSession, folder: str) -> DataFrame:
     return ingest_landing_to_bronze(spark, folder).select("file_id", "line_no", "extracted_at", "inserted_at", "layer")
 
 
+def load_raw_csv(spark: SparkSession, folder: str) -> DataFrame:
+    """Load whole CSV files, held as texts in ``raw_files``, into bronze, one row per record.
+
+    Quoted fields may hold commas, quotes and line breaks. Unrouted files are
+    left out; files with a bad header, a record that is too long or a quote
+    that never closes load nothing and are logged as failed with a message.
+    """
+    run = fresh_run(spark, "raw-csv")
+    texts = spread(read_table(spark, folder, "raw_files")).select(
+        F.col("raw_id").alias("file_id"), F.concat_ws("/", F.lit("raw"), "raw_id", "file_name").alias("path"),
+        "file_name", F.lit(run.now()).cast("timestamp_ntz").alias("landed_at"), "content")
+    jobs.ingest_bronze(run, *split_texts(texts))
+    return jobs.read_bronze(run.warehouse).select(
+        F.col("file_id").alias("raw_id"), F.col("line_no").alias("record_no"), "bronze_table", *DATA_FIELDS)
+
+
 SILVER_COLUMNS = ["trip_id", "line_id", "region", "origin_geohash", "destination_geohash", "departure_time",
                   "datasource", "similarity_key", "inserted_at", "layer"]
 
@@ -101,7 +127,7 @@ def build_weekly_region_stats(spark: SparkSession, folder: str) -> DataFrame:
     src = inputs(spark, folder)
     run = fresh_run(spark, "weekly")
     jobs.seed(run.warehouse, prior_trips=src.prior_trips, prior_weekly=src.prior_weekly)
-    jobs.build_weekly(run)
+    _step(run, jobs.WEEKLY.name, jobs.SILVER.name, lambda: jobs.build_weekly(run))
     return jobs.read_weekly(run.warehouse)
 
 
@@ -110,7 +136,7 @@ def build_events_fact(spark: SparkSession, folder: str) -> DataFrame:
     src = inputs(spark, folder)
     run = fresh_run(spark, "fact")
     jobs.seed(run.warehouse, prior_trips=src.prior_trips)
-    jobs.build_events_fact(run)
+    _step(run, jobs.EVENTS_FACT.name, jobs.SILVER.name, lambda: jobs.build_events_fact(run))
     return jobs.read_events_fact(run.warehouse)
 
 
@@ -120,10 +146,29 @@ def build_geolocation_dim(spark: SparkSession, folder: str) -> DataFrame:
     run = fresh_run(spark, "dimension")
     jobs.seed(run.warehouse, prior_regions=src.prior_regions)
     jobs.ingest_bronze(run, src.files, src.lines)
-    jobs.build_dimension(run, src.gazetteer)
+    _step(run, jobs.DIMENSION.name, jobs.CELL_PHONE_TABLE, lambda: jobs.build_dimension(run, src.gazetteer))
     return jobs.read_dimension(run.warehouse)
 
 
+def pending_silver_loads(spark: SparkSession, folder: str, cutoff: datetime = datetime(2025, 5, 20)) -> DataFrame:
+    """Per provider, the loads that silver has not consumed: their number, bronze rows and earliest landing.
+
+    Files landed before ``cutoff`` are loaded and built in fail mode; later
+    ones are only loaded.
+    """
+    src = inputs(spark, folder)
+    run = fresh_run(spark, "pending", on_invalid="fail")
+    jobs.seed(run.warehouse, prior_trips=src.prior_trips)
+    jobs.ingest_bronze(run, src.files.where(F.col("landed_at") < F.lit(cutoff)), src.lines)
+    jobs.build_silver(run)
+    jobs.ingest_bronze(jobs.Run(run.warehouse), src.files, src.lines)
+    tables = spark.createDataFrame([(table,) for table in BRONZE_TABLES], "bronze_table string")
+    return tables.join(jobs.pending_loads(run.warehouse), "bronze_table", "left").groupBy("bronze_table").agg(
+        F.count("load_id").alias("pending_loads"),
+        F.coalesce(F.sum("rows_loaded"), F.lit(0)).cast("long").alias("pending_rows"),
+        F.min("landed_at").alias("oldest_landed_at"))
+
+
 def _medallion(spark: SparkSession, folder: str, name: str) -> tuple[Inputs, jobs.Run, DataFrame]:
     src = inputs(spark, folder)
     run = fresh_run(spark, name)
@@ -138,6 +183,34 @@ def run_medallion(spark: SparkSession, folder: str) -> DataFrame:
     return steps.select("table_name", "source_file", "status", "records_inserted")
 
 
+def quarantine_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows that one whole run diverts, per target table, reason and delivery."""
+    src, run, _ = _medallion(spark, folder, "quarantine-summary")
+    counts = run.warehouse.read(QUARANTINE.name, QUARANTINE.schema).groupBy("target_table", "reason", "file_id").agg(
+        F.count(F.lit(1)).alias("rows"))
+    return counts.join(src.files.select("file_id", "path"), "file_id", "left").select(
+        "target_table", "reason", "file_id", "path", "rows")
+
+
+def warehouse_run_history(spark: SparkSession, folder: str, cutoff: datetime = datetime(2025, 1, 1)) -> DataFrame:
+    """What two runs on one warehouse did to each table, from the log that they wrote.
+
+    The first run is offered the files landed before ``cutoff``, the second all files.
+    """
+    src = inputs(spark, folder)
+    first = fresh_run(spark, "history")
+    second = jobs.Run(first.warehouse)
+    jobs.seed(first.warehouse, src.prior_trips, src.prior_weekly, src.prior_regions)
+    jobs.run_medallion(first, src.files.where(F.col("landed_at") < F.lit(cutoff)), src.lines, src.gazetteer)
+    jobs.run_medallion(second, src.files, src.lines, src.gazetteer)
+    steps = first.outcomes().withColumn("run", F.lit(1)).unionByName(second.outcomes().withColumn("run", F.lit(2)))
+    return steps.groupBy("run", "table_name").agg(
+        F.count(F.lit(1)).alias("steps"),
+        F.count_if(F.col("status") == "success").alias("succeeded"),
+        F.count_if(F.col("status") == "fail").alias("failed"),
+        F.sum("records_inserted").alias("records_inserted"))
+
+
 def region_week_stats_full(spark: SparkSession, folder: str) -> DataFrame:
     """Every weekly row after a full run, with country and bounding box."""
     _, run, _ = _medallion(spark, folder, "serve")
@@ -256,6 +329,43 @@ SELECT p.bronze_table AS source_table,
 FROM providers p
 """)
 
+PENDING_SILVER_LOADS_SQL = with_loaded(""",
+bad AS (
+  SELECT DISTINCT bronze_table FROM keyed WHERE datetime_invalid AND landed_at < TIMESTAMP '2025-05-20'
+),
+pending AS (
+  SELECT * FROM outcomes
+  WHERE outcome = 'loaded'
+    AND (landed_at >= TIMESTAMP '2025-05-20' OR target_table IN (SELECT bronze_table FROM bad))
+),
+providers(bronze_table) AS (
+  VALUES ('bronze.cell_phone_data'), ('bronze.car_navigation_data'), ('bronze.app_usage_data')
+)
+SELECT p.bronze_table, count(l.file_id)::BIGINT AS pending_loads,
+       coalesce(sum(l.loadable_rows), 0)::BIGINT AS pending_rows, min(l.landed_at) AS oldest_landed_at
+FROM providers p LEFT JOIN pending l ON l.target_table = p.bronze_table GROUP BY ALL
+""")
+
+QUARANTINE_SUMMARY_SQL = with_loaded(_NEW_SILVER + f""",
+silver AS (
+  SELECT file_id, region, departure_time FROM new_silver
+  UNION ALL SELECT NULL, region, departure_time FROM prior_trips
+),
+cell_lines AS (SELECT * FROM loaded WHERE bronze_table = 'bronze.cell_phone_data'),
+diverted AS (
+  SELECT 'silver.trips_events' AS target_table, 'bad_datetime' AS reason, file_id FROM keyed WHERE datetime_invalid
+  UNION ALL SELECT 'gold.weekly_region_stats_fact', 'null_region', file_id FROM silver WHERE region IS NULL
+  UNION ALL SELECT 'gold.weekly_region_stats_fact', 'null_departure_time', file_id FROM silver
+            WHERE departure_time IS NULL
+  UNION ALL SELECT 'gold.geolocation_dim', 'null_region', file_id FROM cell_lines WHERE region IS NULL
+  UNION ALL SELECT 'gold.geolocation_dim', 'bad_origin', file_id FROM cell_lines
+            WHERE origin_coord IS NOT NULL
+              AND ({point_part('origin_coord', 1)} IS NULL OR {point_part('origin_coord', 2)} IS NULL)
+)
+SELECT d.target_table, d.reason, d.file_id, f.path, count(*)::BIGINT AS rows
+FROM diverted d LEFT JOIN landing_files f ON f.file_id = d.file_id GROUP BY ALL
+""")
+
 RUN_MEDALLION_SQL = with_loaded(_NEW_SILVER + """
 SELECT target_table AS table_name, path AS source_file,
        CASE WHEN outcome = 'loaded' THEN 'success' ELSE 'fail' END AS status,
