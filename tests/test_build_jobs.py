@@ -80,3 +80,16 @@ def test_dimension_build_upserts_boxes_and_countries(spark, sf001):
     valmora = dim.where("region = 'Valmora'").first()
     assert valmora["region_bounding_box"] == ",".join(
         str(valmora[c]) for c in ("min_lat", "min_lon", "max_lat", "max_lon"))
+
+
+def test_run_history_adds_up_over_both_runs(spark, odd):
+    rows = runs.warehouse_run_history(spark, odd).collect()
+    assert all(row["succeeded"] + row["failed"] == row["steps"] for row in rows)
+    added = {}
+    for row in rows:
+        added[row["table_name"]] = added.get(row["table_name"], 0) + row["records_inserted"]
+    assert {row["run"] for row in rows if row["table_name"] == "silver.trips_events" and row["steps"] == 3} == {1, 2}
+    stored = spark.read.parquet(f"{odd}/prior_trips.parquet").count()
+    assert added["gold.events_fact"] == added["silver.trips_events"] + stored
+    loaded = runs.ingest_landing_to_bronze(spark, odd).count()
+    assert sum(count for table, count in added.items() if table.startswith("bronze.")) == loaded

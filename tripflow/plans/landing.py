@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tripflow.functions import departure_time, point_lat, point_lon
 from tripflow.functions.text import NA_TOKENS, canonical_region
 from tripflow.operators.joins import join_small
-from tripflow.operators.landing import ROUTES, file_verdicts, route_files
+from tripflow.operators.landing import ROUTES, file_verdicts, loaded_lines, route_files
 from tripflow.operators.marts import with_week
 from tripflow.plans.common import bronze_rows, landed
 from tripflow.plans.sql import departure, na, point_part, with_loaded
@@ -157,7 +157,8 @@ FROM matches GROUP BY file_id
 
 def bronze_quality_report(spark: SparkSession, folder: str) -> DataFrame:
     """Per loaded file, counts of data-quality problems in its lines after the NA rule."""
-    rows = bronze_rows(spark, folder)
+    files, lines = landed(spark, folder)
+    rows = loaded_lines(files, lines)
     fields = ["region", "origin_coord", "destination_coord", "datetime", "datasource"]
     repeats = (
         rows.groupBy("file_id", *fields).agg(F.count(F.lit(1)).alias("n"))
@@ -177,7 +178,10 @@ def bronze_quality_report(spark: SparkSession, folder: str) -> DataFrame:
         F.count(F.when(F.col("origin_coord").isNull() | F.col("destination_coord").isNull(), 1)).alias("null_coord"),
         F.count(F.when(F.col("field_count") < 5, 1)).alias("short_lines"),
     )
-    return counts.join(repeats, "file_id").withColumn("exact_repeats", F.col("exact_repeats").cast("long"))
+    found = counts.join(repeats, "file_id")
+    loaded = file_verdicts(files, lines).where(F.col("outcome") == "loaded").select("file_id")
+    return loaded.join(found, "file_id", "left").select(
+        "file_id", *[F.coalesce(F.col(name), F.lit(0)).cast("long").alias(name) for name in found.columns[1:]])
 
 
 def _bad_point_sql(c: str) -> str:
@@ -195,6 +199,8 @@ SELECT file_id, count(*)::BIGINT AS lines,
        count(*) FILTER (WHERE field_count = 4)::BIGINT AS short_lines,
        (count(*) - count(DISTINCT (region, origin_coord, destination_coord, datetime, datasource)))::BIGINT AS exact_repeats
 FROM loaded GROUP BY file_id
+UNION ALL
+SELECT file_id, 0, 0, 0, 0, 0, 0, 0, 0, 0 FROM outcomes WHERE outcome = 'loaded' AND loadable_rows = 0
 """)
 
 
