@@ -132,3 +132,16 @@ def test_silver_steps_are_logged_under_the_silver_table(spark):
     jobs.run_medallion(run, files, lines, gaz)
     names = [r["table_name"] for r in run.outcomes().where(F.col("source_file").startswith("Step: ")).collect()]
     assert names == ["silver.trips_events"] * 3
+
+
+def test_silver_opens_only_the_folders_of_pending_loads(spark):
+    files, lines, _ = sample(spark)
+    run = new_run(spark)
+    jobs.ingest_bronze(run, files.where("file_id = 1"), lines)
+    jobs.build_silver(run)
+    assert jobs.pending_loads(run.warehouse).isEmpty()
+    later = new_run(spark, run.warehouse)
+    jobs.ingest_bronze(later, files, lines)
+    fresh = jobs.read_loads(run.warehouse, jobs.pending_loads(run.warehouse))
+    assert fresh.count() == 4
+    assert all(later.run_id in path for path in fresh.inputFiles() if "/bronze/" in path)
