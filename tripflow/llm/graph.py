@@ -16,12 +16,14 @@ def components(edges: DataFrame) -> DataFrame:
     and its neighbours below the smallest of them, until nothing changes; the
     number of rounds grows with the logarithm of the graph's size, and every round is written to shared storage.
     """
-    loops = edges.filter("a = b").select(F.col("a").alias("node"), F.col("a").alias("component"))
-    pairs = materialise(
-        edges.filter("a <> b")
+    # Written once, loops included: finding the edges may be the costly part.
+    found = materialise(
+        edges.filter("a IS NOT NULL AND b IS NOT NULL")
         .select(F.greatest("a", "b").alias("high"), F.least("a", "b").alias("low"))
         .distinct()
     )
+    loops = found.filter("high = low").select(F.col("high").alias("node"), F.col("low").alias("component"))
+    pairs = found.filter("high <> low")
     before = None
     while (now := _state(pairs)) != before and now[0]:
         before = now
