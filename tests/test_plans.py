@@ -1,7 +1,10 @@
 """Plan shape: pushed filters, broadcast of the small side, no Python in the hot path."""
 
-import compare
+from pyspark.sql import functions as F
+
+from tripflow.operators.landing import loaded_lines
 from tripflow.plans import marts, trips
+from tripflow.sources import read_table
 
 
 def plan_text(df):
@@ -24,3 +27,8 @@ def test_trip_dedup_runs_without_python(spark, sf001):
     text = plan_text(df)
     assert "ArrowEvalPython" not in text and "BatchEvalPython" not in text
     df.explain()
+
+
+def test_choosing_the_lines_to_load_reads_none_of_them(spark, sf001):
+    lines = read_table(spark, sf001, "trip_lines").where(F.raise_error(F.lit("a line was read")).isNull())
+    assert "line_no" in loaded_lines(read_table(spark, sf001, "landing_files"), lines).columns

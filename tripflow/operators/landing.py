@@ -142,7 +142,7 @@ def loaded_lines(files: DataFrame, lines: DataFrame) -> DataFrame:
                 F.col("target_table").alias("bronze_table"), "provider_rank")
     )
     return (
-        join_small(lines.where(is_loadable()), loaded, "file_id")
+        join_small(lines.where(is_loadable()), loaded, "file_id", bound=files)
         .select(
             "bronze_table", "provider_rank", "file_id", "path", "landed_at", "line_no", "field_count",
             *[na_to_null(c).alias(c) for c in DATA_FIELDS],

@@ -115,11 +115,13 @@ def redelivered_files(spark: SparkSession, folder: str) -> DataFrame:
     a = lines.select("file_id", "line_no", *[F.col(c).alias(f"a_{c}") for c in _LINE_FIELDS])
     b = lines.select(F.col("file_id").alias("original_file_id"), "line_no",
                      *[F.col(c).alias(f"b_{c}") for c in _LINE_FIELDS])
+    # Only lines of the originals are shuffled to be compared.
+    originals = join_small(b, pairs.select("original_file_id").distinct(), "original_file_id", "left_semi", bound=files)
     same = F.lit(True)
     for c in _LINE_FIELDS:
         same = same & F.col(f"a_{c}").eqNullSafe(F.col(f"b_{c}"))
     matched = (
-        join_small(a, pairs, "file_id").join(b, ["original_file_id", "line_no"])
+        join_small(a, pairs, "file_id", bound=files).join(originals, ["original_file_id", "line_no"])
         .groupBy("file_id", "original_file_id", "lines")
         .agg(F.count(F.when(same, 1)).alias("equal_lines"))
     )
