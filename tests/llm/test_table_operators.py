@@ -102,5 +102,18 @@ def test_mix_meets_targets_with_whole_rows(spark):
     assert mixing.mix_sources(sources(spark).limit(0), weigh, "words").count() == 0
 
 
+def test_small_sources_are_drawn_at_random_and_reach_all_shards(spark):
+    rows = [(i, source, 1 + i % 100) for source in ("a", "b") for i in range(500)]
+    frame = spark.createDataFrame(rows, "id long, source string, words long")
+    out = mixing.mix_sources(frame, lambda names: {"a": 1.0, "b": 3.0}, "words", shards=8).toPandas()
+    out["times"] = out.copies.map(len)
+    half = out[out.source == "a"]
+    assert abs((half.words * half.times).sum() - half.target.iloc[0]) <= 100
+    short, long_ = half[half.words <= 50].times.mean(), half[half.words > 50].times.mean()
+    assert 0.35 < short < 0.65 and 0.35 < long_ < 0.65
+    shares = out.explode("copies").dropna(subset="copies").groupby(["source", "copies"]).size().unstack(fill_value=0)
+    assert shares.shape == (2, 8) and (shares.min(axis=1) > 0.4 * shares.mean(axis=1)).all()
+
+
 def test_excess_of_small_sources_is_shared_by_weight():
     assert mixing.target_sizes({"a": 1, "b": 100, "c": 99}, {"a": 1, "b": 1, "c": 2}, 3) == {"a": 3.0, "b": 197 / 3, "c": 394 / 3}

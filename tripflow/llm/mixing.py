@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from tripflow.llm.positions import as_fraction, row_hash
 
 Source = str | None
+BLOCKS_PER_SHARD = 64
+ROWS_FOR_GAP = 1_000
 
 
 def target_sizes(
@@ -51,15 +53,15 @@ def split_quotas(quotas: np.ndarray, shards: int, rng: np.random.Generator) -> n
     )
 
 
-def fill_gap(sizes: pd.DataFrame) -> pd.DataFrame:
-    """Choose how many rows of each size fill the source's gap, largest first."""
-    ordered = sizes.sort_values("size", ascending=False)
+def fill_gap(rows: pd.DataFrame) -> pd.DataFrame:
+    """Choose the rows that fill the source's gap: in random order, each that still fits."""
+    ordered = rows.sort_values(["block", "tie"])
     gap, picks = float(ordered["gap"].iloc[0]), []
     for size, count in zip(ordered["size"], ordered["n"], strict=True):
         pick = int(min(count, gap // size)) if size > 0 else 0
         gap -= pick * size
         picks.append(pick)
-    return ordered.assign(picks=picks)[["stratum", "size", "picks"]]
+    return ordered.assign(picks=picks)[["stratum", "tie", "size", "picks"]]
 
 
 def mix_sources(
@@ -76,13 +78,14 @@ def mix_sources(
 
     `weigh` gets the sources in order of their code points, NULL last, and returns their weights.
     Each source's target is its share of all sizes, at most `most` times its own size. Seeded
-    hashing cuts each source into blocks of about `rows_per_block` rows in random order. A source
+    hashing cuts each source into blocks in random order: many for each shard, down to single rows in
+    small sources, and none of more than about `rows_per_block` rows. A source
     gives as many whole passes over its blocks as its target holds, then further whole
-    blocks, and from one last block the rows that fill the rest. A splitting tree of
+    blocks, and from the next ones, in random order, the rows that fill the rest. A splitting tree of
     multivariate hypergeometric draws fixes how many blocks of each source each
     output shard gets; the shards take disjoint runs of the source's permuted blocks.
 
-    A source misses its target by less than its smallest rows allow. Rows
+    A source stays below its target by less than one block, and by less than any later row that was tried. Rows
     with a NULL or zero size count nothing. NULL is a source of its own. Equal rows are told apart
     only by count. Added columns replace those of the same name. An empty
     table gives an empty result. The program that calls this holds one entry per source and shard, no rows.
@@ -104,7 +107,8 @@ def mix_sources(
     names = sorted(found, key=lambda name: (name is None, name or ""))
     sizes = {name: int(found[name]["s"]) for name in names}
     targets = target_sizes(sizes, weigh(names), most) if names else {}
-    blocks = {name: -(-found[name]["n"] // rows_per_block) for name in names}
+    rows_of = {name: found[name]["n"] for name in names}
+    blocks = {n: max(-(-rows_of[n] // rows_per_block), min(rows_of[n], shards * BLOCKS_PER_SHARD)) for n in names}
     passes = {n: int(targets[n] // sizes[n]) if sizes[n] else 0 for n in names}
     rest = {n: targets[n] - passes[n] * sizes[n] for n in names}
 
@@ -127,32 +131,33 @@ def mix_sources(
     bounds = np.cumsum(dealt, axis=0).astype("int64")
     plan = spark.createDataFrame(
         [
-            (n, blocks[n], sizes[n], float(targets[n]), passes[n], *last.get(n, (0, 0.0)), bounds[:, i].tolist())
+            (n, blocks[n], sizes[n], float(targets[n]), passes[n], *last.get(n, (0, 0.0)),
+             ROWS_FOR_GAP * blocks[n] // rows_of[n], bounds[:, i].tolist())
             for i, n in enumerate(names)
         ],
-        f"{kind}, blocks long, source_size long, target double, passes int, last long, gap double, bounds array<long>",
+        f"{kind}, blocks long, source_size long, target double, passes int, last long, gap double, reach long, bounds array<long>",
     )
     planned = _with(sized, plan)
-    # Blocks before the last one go whole into the final pass; of the last, those that fill the gap.
-    whole = planned.filter("block <> last").withColumn("extra", F.expr("int(block < last)"))
-    ending = planned.filter("block = last")
+    # Blocks before the last one go whole into the final pass; of it and those in reach, the rows that fill the gap.
+    near = F.col("block").between(F.col("last"), F.col("last") + F.col("reach"))
+    whole = planned.filter(~near).withColumn("extra", F.expr("int(block < last)"))
+    ending = planned.filter(near)
     picks = (
-        ending.groupBy("stratum", "size", "gap")
+        ending.groupBy("stratum", "block", "tie", "size", "gap")
         .agg(F.count("*").alias("n"))
         .groupBy("stratum")
-        .applyInPandas(fill_gap, f"{kind}, size long, picks long")
-        .select(F.col("stratum").alias("stratum_of"), F.col("size").alias("size_of"), "picks")
+        .applyInPandas(fill_gap, f"{kind}, tie long, size long, picks long")
+        .select(F.col("stratum").alias("stratum_of"), F.col("tie").alias("tie_of"), F.col("size").alias("size_of"), "picks")
     )
+    same = F.col("stratum").eqNullSafe(F.col("stratum_of")) & (F.col("tie") == F.col("tie_of"))
     partly = (
-        ending.withColumn(
-            "nth", F.expr("row_number() OVER (PARTITION BY stratum, size ORDER BY tie)")
-        )
-        .join(picks, F.col("stratum").eqNullSafe(F.col("stratum_of")) & (F.col("size") == F.col("size_of")))
+        ending.withColumn("nth", F.expr("row_number() OVER (PARTITION BY stratum, tie, size ORDER BY tie)"))
+        .join(picks, same & (F.col("size") == F.col("size_of")))
         .withColumn("extra", F.expr("int(nth <= picks)"))
     )
     copies = F.expr(
         "transform(slice(sequence(0, passes), 1, passes + extra),"
-        " nth -> size(filter(bounds, bound -> bound <= nth * blocks + block)))"
+        " nth -> size(filter(bounds, bound -> bound <= nth * blocks + if(nth = passes, least(block, last), block))))"
     )
     return (
         whole.select("row", "source_size", "target", copies.alias("copies"))
