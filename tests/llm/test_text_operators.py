@@ -107,6 +107,18 @@ def test_surrogates_keep_format_reference_and_difference(spark):
     assert words[2] == words[6] != "Smith" and words[-1] == "2024-01-02"
 
 
+def test_many_people_with_one_surname_or_short_names_stay_different(spark):
+    letters = "abcdefghijklmnopqrstuvwxyz"
+    people = [f"{title} {one.upper()}{two}n {last}" for title, last in (("Mr", "Smith"), ("Mrs", "Иванова"))
+              for one in letters[:10] for two in letters[:10]]
+    people += [f"Mr {one}{two}" for one in "BCDFGHJKLMNPQRSTVWXYZ" for two in "aeiou"]  # all names of this form
+    people += [f"{one}@mail.example.com" for one in letters]
+    found = {r.doc_id: r for r in surrogates.replace_personal(table(spark, people), "doc_id", "k").collect()}
+    made = [found[i].text for i in range(len(people))]
+    assert len(set(made)) == len(people) and not set(made) & set(people)
+    assert len({one.split()[-1] for one in made[:100]}) == 1 and all(one.startswith("Mr ") for one in made[:100])
+
+
 def test_selection_parts_held_out_documents(spark):
     rng = random.Random(2)
     usual, rude = [f"word{i}" for i in range(200)], ["nasty", "awful"]

@@ -38,6 +38,8 @@ CLASSES = [
     "0123456789", "aeiou", "bcdfghjklmnpqrstvwxyz", "AEIOU", "BCDFGHJKLMNPQRSTVWXYZ",
     "àáâäèéêëìíîïòóôöùúûü", "ÀÁÂÄÈÉÊËÌÍÎÏÒÓÔÖÙÚÛÜ", "аеиоуыэюя", "бвгджзклмнпрстфхцчш", "АЕИОУЭЮЯ", "БВГДЖЗКЛМНПРСТФХЦЧШ",
 ]
+# One letter for each hexadecimal digit, for names longer than the original.
+LATIN, CYRILLIC = "aeioulmnrstbdgvk", "аеиоулмнрстбдгвк"
 CLASS_OF = ",".join(f"{char}:{members}" for members in CLASSES for char in members)
 
 
@@ -72,13 +74,20 @@ def _same_format(text: Column, digest: Column) -> Column:
     )
 
 
+def _more(digest: Column, attempt: Column, letters: str = LATIN) -> Column:
+    """Letters to append: none in the first attempts, then three more each time, so that names never run out."""
+    count = F.greatest(attempt.cast("int") - 2, F.lit(0)) * 3
+    return F.translate(F.substr(digest, F.lit(65), count), "0123456789abcdef", letters)
+
+
 def _email(found: Column, key: str, attempt: Column) -> Column:
     """The domain depends on the domain alone, so that colleagues stay colleagues."""
     user, domain = F.substring_index(found, "@", 1), F.substring_index(found, "@", -1)
     top = F.substring_index(domain, ".", -1)
     names = F.substr(domain, F.lit(1), F.length(domain) - F.length(top))
+    digest = _digest(key, F.lower(found), attempt)
     return F.concat(
-        _same_format(user, _digest(key, F.lower(found), attempt)), F.lit("@"),
+        _same_format(user, digest), _more(digest, attempt), F.lit("@"),
         _same_format(names, _digest(key, F.lower(domain))), top,
     )
 
@@ -132,13 +141,18 @@ def _after(found: Column, kept: str, key: str, attempt: Column) -> Column:
 
 
 def _person(found: Column, key: str, attempt: Column) -> Column:
-    """Keeps the title; the given name fits its gender and script, and a surname is always replaced alike."""
+    """Keeps the title; the given name fits its gender and script, and a surname is always replaced alike.
+
+    Listed given names are few, so later attempts lengthen them; a surname that stands alone is lengthened itself.
+    """
     words = F.split(found, " ")
     title, last = F.element_at(words, 1), F.element_at(words, -1)
     given = F.when(F.size(words) > 2, F.element_at(words, 2))
     cyrillic = last.rlike(r"\p{IsCyrillic}")
     female = title.rlike(f"^(?:{FEMALE_TITLES})") | (~title.rlike(f"^(?:{MALE_TITLES})") & given.rlike("[aаeя]$"))
-    pick = _value(_digest(key, given, attempt), 0)
+    digest = _digest(key, F.coalesce(given, last), attempt)
+    pick = _value(digest, 0)
+    more = F.when(cyrillic, _more(digest, attempt, CYRILLIC)).otherwise(_more(digest, attempt))
 
     def listed(names: str) -> Column:
         return F.element_at(F.split(F.lit(names), " "), pick % len(names.split()) + 1)
@@ -151,7 +165,10 @@ def _person(found: Column, key: str, attempt: Column) -> Column:
         .otherwise(listed(MALE_NAMES))
     )
     alone = F.when(given.isNull(), attempt).otherwise(F.lit("0"))
-    return F.concat_ws(" ", title, name, _same_format(last, _digest(key, last, alone)))
+    surname = _same_format(last, _digest(key, last, alone))
+    return F.when(given.isNull(), F.concat(title, F.lit(" "), surname, more)).otherwise(
+        F.concat(title, F.lit(" "), name, more, F.lit(" "), surname)
+    )
 
 
 def surrogate(found: Column, key: str, attempt: Column) -> Column:
