@@ -33,9 +33,21 @@ def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep one document of each group of near-duplicates."""
-    kept = near_texts(docs, "doc_id").filter("kept").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").select(*docs.columns)
+    """Keep one document of each group of near-duplicates, that with the smallest `doc_id`.
+
+    Rows are told apart by a key of their own, as a `doc_id` may be missing or repeated.
+    """
+    path = f"{checkpoint_dir(spark)}/keyed-{uuid.uuid4().hex}"
+    docs.withColumn("row_key", F.monotonically_increasing_id()).write.parquet(path)
+    keyed = spark.read.parquet(path)
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row_key"))["row_key"]
+    kept = (
+        near_texts(keyed.select("row_key", "text"), "row_key")
+        .join(keyed.select("row_key", "doc_id"), "row_key")
+        .groupBy("component_id")
+        .agg(first.alias("row_key"))
+    )
+    return keyed.join(kept, "row_key", "left_semi").select(*docs.columns)
 
 
 def protect(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
