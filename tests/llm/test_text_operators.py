@@ -119,6 +119,22 @@ def test_many_people_with_one_surname_or_short_names_stay_different(spark):
     assert len({one.split()[-1] for one in made[:100]}) == 1 and all(one.startswith("Mr ") for one in made[:100])
 
 
+def test_national_phone_numbers_are_replaced_and_other_figures_stay(spark):
+    # Numbers made up for the test, in the forms usual in several countries.
+    phones = ["1-800-555-0199", "1 (800) 555-0199", "020 7946 0958", "(020) 7946 0958", "07911 123456", "02079460958",
+              "030 12345678", "030/1234567", "0171-12345678", "01 23 45 67 89", "01.23.45.67.89", "03-1234-5678",
+              "0412 345 678", "8 (495) 123-45-67", "0049 30 12345678", "319-555-5132", "+44 20 7946 0958"]
+    others = ["01.02.2024 12:30", "01/02/2024 10 30", "01.02.24 10.30", "2024-01-02 03:04:05", "1 000 000 000", "0.0123456789",
+              "3.01234567891", "0-306-40615-2", "1-56619-909-3", "0123456789", "1234567890", "08:30", "2019-2020", "0 12 24 36"]
+    texts = [f"Call {one}, or write." for one in phones] + [f"On {one}, or later." for one in others]
+    found = {r.doc_id: r for r in surrogates.replace_personal(table(spark, texts), "doc_id", "k").collect()}
+    for i, phone in enumerate(phones):
+        made = found[i].text.removeprefix("Call ").removesuffix(", or write.")
+        assert found[i].n_replaced == 1 and made != phone, phone
+        assert [c.isdigit() or c for c in made] == [c.isdigit() or c for c in phone]
+    assert [found[i].text for i in range(len(phones), len(texts))] == texts[len(phones):]
+
+
 def test_selection_parts_held_out_documents(spark):
     rng = random.Random(2)
     usual, rude = [f"word{i}" for i in range(200)], ["nasty", "awful"]

@@ -15,10 +15,22 @@ IP = r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\
 IBAN = r"\b[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?\b"
 CARD = r"(?<![\d.+-])\d{4}[ -]?\d{4}[ -]?\d{4}[ -]?\d{1,7}(?!\d)"
 NUMBER = r"(?<![\d.-])\d{3}-\d{2}-\d{4}(?![\d-])"
+DATE = r"[0-3]\d(?:[ ./-][0-3]\d[ ./-](?:19|20)\d\d(?!\d)|[./-][0-3]\d[./-]\d\d )"
+# A digit, or the first digit of a further group of two or more.
+NEXT = r"(?:\d|(?:\)[ ./-]?|[ ./-]| [/-] )(?=\d\d)\d)"
+# National numbers start with 0 (00 before a country code), or with 1 or 8 before an area code and fixed groups.
+NATIONAL = (
+    r"(?=[(018])(?<![\w/+=-])(?<!\d[.,:])"
+    rf"(?:(?!{DATE}|0123456789)\(?(?:00[1-9]{NEXT}{{8,12}}|0[1-9]{NEXT}{{7,10}})(?![\da-f])"
+    r"|[18](?:[ .-]?\(\d{3}\) ?|[ .-]\d{3}[ .-])\d{3}(?:[ .-]\d{4}|[ -]\d\d[ -]\d\d)(?![\d-]))"
+)
 PHONE = (
+    rf"{NATIONAL}|"
     r"\+\d{1,3}(?:[ .-]?\(?\d{1,4}\)?){2,5}(?!\d)|(?<![\d(.-])\(\d{3}\) ?\d{3}[ .-]\d{4}(?!\d)"
     r"|(?<![\d.-])\d{3}[ .-]\d{3}[ .-]\d{4}(?![\d-])"
 )
+# What stays of a phone number: country code, or trunk prefix and the digit after it.
+DIALLED = r"^(?:(?:\+|00)\d{1,3}(?=\D)|\(?00?[1-9]|[18](?=\D))?"
 # Titles that tell a person's gender in English, German, French, Spanish and Russian.
 FEMALE_TITLES = "Mrs|Ms|Miss|Frau|Madame|Mme|Señora|Sra|Госпожа"
 MALE_TITLES = "Mr|Herr|Monsieur|Señor|Sr|Господин"
@@ -137,7 +149,7 @@ def _after(found: Column, kept: str, key: str, attempt: Column) -> Column:
     """Keeps what matches `kept` at the start, such as a country code."""
     start = F.regexp_extract(found, kept, 0)
     rest = F.substr(found, F.length(start) + 1, F.length(found))
-    return F.concat(start, _same_format(rest, _digest(key, F.regexp_replace(found, r"[ .()-]", ""), attempt)))
+    return F.concat(start, _same_format(rest, _digest(key, F.regexp_replace(found, r"[ ./()-]", ""), attempt)))
 
 
 def _person(found: Column, key: str, attempt: Column) -> Column:
@@ -180,8 +192,8 @@ def surrogate(found: Column, key: str, attempt: Column) -> Column:
         .when(found.rlike(r"^\d{1,3}(?:\.\d{1,3}){3}$"), _ip(found, key, attempt))
         .when(found.rlike(r"^[A-Z]{2}\d{2}"), _after(found, "^[A-Z]{2}", key, attempt))
         .when(found.rlike(f"^{NUMBER}$"), _after(found, "^", key, attempt))
-        .when(found.rlike(r"^\d{4}[ -]?\d{4}[ -]?\d{4}"), _card(found, key, attempt))
-        .when(found.rlike(r"^[+(\d]"), _after(found, r"^(?:\+\d{1,3}(?=\D))?", key, attempt))
+        .when(found.rlike(f"^{CARD}$"), _card(found, key, attempt))
+        .when(found.rlike(r"^[+(\d]"), _after(found, DIALLED, key, attempt))
         .otherwise(_person(found, key, attempt))
     )
 
