@@ -150,3 +150,16 @@ def test_selection_parts_held_out_documents(spark):
     kept = {r.doc_id: r.draw >= threshold for r in weighed.collect()}
     right = [kept[i] != bad[i] for i in range(700, 1500)]
     assert sum(right) >= 0.97 * len(right) and kept[9000] and kept[9001]
+
+
+def test_rare_words_of_bad_texts_count(spark):
+    rng = random.Random(6)
+    usual, rude = [f"word{i}" for i in range(200)], ["".join(rng.choices("qxzjkvw", k=9)) for _ in range(60)]
+    bad = [i % 4 == 0 for i in range(1200)]
+    texts = [" ".join(rng.choices(usual, k=80) + rng.choices(rude, k=4 * b)) for b in bad]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    labels = spark.createDataFrame([(i, 1, int(bad[i])) for i in range(100)], "doc_id long, quality int, toxic int")
+    weighed = quality.weigh(rows, quality.learn_ratios(rows, labels)).cache()
+    threshold = quality.resampling_threshold(weighed, quality.learned_cut(weighed, labels))
+    kept = {r.doc_id: r.draw >= threshold for r in weighed.collect()}
+    assert sum(kept[i] != bad[i] for i in range(100, 1200)) >= 0.95 * 1100

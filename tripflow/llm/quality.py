@@ -9,22 +9,20 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripflow.llm.byte_text import BASE, in_pieces, utf8, word_hashes
+from tripflow.llm.byte_text import BASE, in_pieces, utf8
 from tripflow.llm.positions import as_fraction, row_hash
 
 GRAM_BYTES = 5
 BUCKETS = 1 << 19
-REPEATED = BUCKETS  # stands for a word that occurs five times in a row
 SLICES = 32
 SEGMENT = 1 << 18
 SAMPLE_ROWS = 20_000
+TYPICAL_GRAMS = 1_000
+EXTRA_GRAMS = 100
 
 
-def grams(column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
-    """For pieces of the column: text bounds, the bucket of the n-gram at each byte, whether it is whole, repeats.
-
-    The last array counts, for each text, words that equal the four before them.
-    """
+def grams(column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """For pieces of the column: text bounds, the bucket of the n-gram at each byte, whether it is whole."""
     data, bounds = utf8(column)
     for start, stop in in_pieces(bounds, SEGMENT):
         edges = bounds[start : stop + 1] - bounds[start]
@@ -35,12 +33,7 @@ def grams(column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray
         whole = np.ones(len(piece), bool)
         for back in range(1, GRAM_BYTES):
             whole[np.maximum(edges[1:] - back, 0)[edges[1:] >= back]] = False
-        first, hashes = word_hashes(piece, edges)
-        same = np.append(False, hashes[1:] == hashes[:-1])
-        again = np.flatnonzero(same[4:] & same[3:-1] & same[2:-2] & same[1:-3]) + 4
-        owner = np.searchsorted(edges, first, "right") - 1
-        again = again[owner[again] == owner[again - 4]]
-        yield edges, buckets, whole, np.bincount(owner[again], minlength=stop - start)
+        yield edges, buckets, whole
 
 
 def count_grams(texts: DataFrame) -> np.ndarray:
@@ -50,13 +43,12 @@ def count_grams(texts: DataFrame) -> np.ndarray:
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(BUCKETS + 1, np.int64)
+        total = np.zeros(BUCKETS, np.int64)
         for batch in batches:
-            for edges, buckets, whole, repeats in grams(batch.column("text")):
+            for edges, buckets, whole in grams(batch.column("text")):
                 owner = np.repeat(np.arange(len(edges) - 1), np.diff(edges))
                 once = np.unique((owner << 19 | buckets)[whole]) & (BUCKETS - 1)
-                total[:BUCKETS] += np.bincount(once, minlength=BUCKETS)
-                total[REPEATED] += np.count_nonzero(repeats)
+                total += np.bincount(once, minlength=BUCKETS)
         parts = np.array_split(total, SLICES)
         yield pa.RecordBatch.from_arrays(
             [pa.array(range(SLICES)), pa.array([part.tobytes() for part in parts], pa.binary())], ["slice", "counts"]
@@ -75,29 +67,28 @@ def count_grams(texts: DataFrame) -> np.ndarray:
     form = "slice long, counts binary"
     found = texts.select("text").mapInArrow(count, form).repartition(SLICES, "slice").mapInArrow(add, form)
     slices = {row["slice"]: np.frombuffer(row["counts"], np.int64) for row in found.collect()}
-    return np.concatenate([slices[part] for part in range(SLICES)]) if slices else np.zeros(BUCKETS + 1, np.int64)
+    return np.concatenate([slices[part] for part in range(SLICES)]) if slices else np.zeros(BUCKETS, np.int64)
 
 
 def log_ratios(target: np.ndarray, raw: np.ndarray) -> np.ndarray:
     """The logarithm of how much likelier each bucket is in the target than in the raw text.
 
-    What is usual in both sets the scale. A ratio is 0 unless it is large and more than
-    chance explains, so that long texts of the usual kind do not gather noise.
+    What is usual in both sets the scale. Every bucket counts; the fewer texts hold it, the
+    nearer its ratio is to 0.
     """
     usual = np.argsort(-raw)[:2000]
     usual = usual[raw[usual] > 0]
     if not len(usual) or not target.any():
         return np.zeros(len(raw), np.float32)
     expected = raw * np.median(target[usual] / raw[usual])
-    ratio = np.log((target + 1) / (expected + 1))
-    certain = np.abs(target - expected) > 2.5 * np.sqrt(expected + 1)
-    return np.where(certain & (np.abs(ratio) > 2), ratio, 0).astype(np.float32)
+    return np.log((target + 0.3) / (expected + 0.3)).astype(np.float32)
 
 
 def weigh(rows: DataFrame, ratios: np.ndarray, text: str = "text", seed: int = 3) -> DataFrame:
     """Add `log_weight`, a text's importance weight, and `draw`, that weight plus Gumbel noise.
 
-    The noise comes from a seeded hash of the row. Texts too short for an n-gram, and NULL, weigh 0.
+    The weight is that of a text of `TYPICAL_GRAMS` n-grams with the same mean ratio, so that long texts do not
+    gather noise; short ones are drawn towards 0. The noise comes from a seeded hash of the row. Texts too short for an n-gram, and NULL, weigh 0.
     """
     kept = rows.drop("log_weight", "draw")
     shared = rows.sparkSession.sparkContext.broadcast(ratios)
@@ -106,9 +97,10 @@ def weigh(rows: DataFrame, ratios: np.ndarray, text: str = "text", seed: int = 3
         table = shared.value
         for batch in batches:
             weights = [np.zeros(0)]
-            for edges, buckets, whole, repeats in grams(batch.column(text)):
+            for edges, buckets, whole in grams(batch.column(text)):
                 sums = np.append(0, np.cumsum(np.where(whole, table[buckets], 0), dtype=np.float64))
-                weights.append(sums[edges[1:]] - sums[edges[:-1]] + repeats * table[REPEATED])
+                lengths = np.maximum(np.diff(edges) - GRAM_BYTES + 1, 0)
+                weights.append((sums[edges[1:]] - sums[edges[:-1]]) * TYPICAL_GRAMS / (lengths + EXTRA_GRAMS))
             yield pa.RecordBatch.from_arrays(
                 [*batch.columns, pa.array(np.concatenate(weights))], [*batch.schema.names, "log_weight"]
             )
@@ -119,8 +111,12 @@ def weigh(rows: DataFrame, ratios: np.ndarray, text: str = "text", seed: int = 3
 
 
 def learned_cut(weighed: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) -> float:
-    """The `log_weight` that best parts good from other labelled documents, both kinds counting alike."""
-    found = weighed.join(F.broadcast(labelled(labels, sample_rows)), "doc_id").select("log_weight", "good").toPandas()
+    """The `log_weight` that best parts good from other labelled documents, both kinds counting alike.
+
+    Texts that the ratios were learned from are left out, as they weigh more than others of their kind.
+    """
+    unseen = labelled(labels, sample_rows).filter("NOT learned")
+    found = weighed.join(F.broadcast(unseen), "doc_id").select("log_weight", "good").toPandas()
     weights, good = found["log_weight"].to_numpy(), found["good"].to_numpy(bool)
     if good.all() or not good.any():
         return float("-inf")
@@ -156,12 +152,16 @@ def resampling_threshold(weighed: DataFrame, cut: float) -> float:
 
 
 def labelled(labels: DataFrame, sample_rows: int) -> DataFrame:
-    """At most `sample_rows` labelled documents, chosen by a hash of their id, and whether each is `good`."""
+    """At most `sample_rows` labelled documents, chosen by a hash of their id, whether each is `good`, and `learned` from.
+
+    Half of the good ones are learned from.
+    """
     return (
         labels.groupBy("doc_id")
         .agg(F.min(F.expr("quality <=> 1 AND toxic <=> 0")).alias("good"))
         .orderBy(F.xxhash64("doc_id"))
         .limit(sample_rows)
+        .withColumn("learned", F.col("good") & (F.xxhash64(F.lit(1), "doc_id") % 2 == 0))
     )
 
 
@@ -169,8 +169,8 @@ def learn_ratios(documents: DataFrame, labels: DataFrame, sample_rows: int = SAM
     """Fit the two n-gram models: labelled good texts as the target, all documents as the raw text.
 
     `labels` has `doc_id`, `quality` and `toxic`; good texts have quality 1 and toxic 0. At most
-    `sample_rows` labelled documents are used, chosen by a hash of their id.
+    `sample_rows` labelled documents are used, chosen by a hash of their id, and half of the good ones among them.
     """
-    good = labelled(labels, sample_rows).filter("good").select("doc_id")
+    good = labelled(labels, sample_rows).filter("learned").select("doc_id")
     target = documents.select("doc_id", "text").join(F.broadcast(good), "doc_id")
     return log_ratios(count_grams(target), count_grams(documents))
