@@ -163,3 +163,14 @@ def test_rare_words_of_bad_texts_count(spark):
     threshold = quality.resampling_threshold(weighed, quality.learned_cut(weighed, labels))
     kept = {r.doc_id: r.draw >= threshold for r in weighed.collect()}
     assert sum(kept[i] != bad[i] for i in range(100, 1200)) >= 0.95 * 1100
+
+
+def test_threshold_is_the_draw_of_the_kth_row(spark, monkeypatch):
+    monkeypatch.setattr(quality, "RANGES", 7)
+    monkeypatch.setattr(quality, "FEW_ROWS", 5)
+    rng = random.Random(7)
+    draws = [rng.gauss(0, 1) * 10 ** rng.randrange(5) for _ in range(500)] + [3.0] * 40
+    weighed = spark.createDataFrame([(d, float(i)) for i, d in enumerate(draws)], "draw double, log_weight double")
+    for k in (1, 230, 540):
+        assert quality.resampling_threshold(weighed, 540.0 - k) == sorted(draws, reverse=True)[k - 1]
+    assert quality.resampling_threshold(weighed, 1e9) == float("inf")

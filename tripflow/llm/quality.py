@@ -19,6 +19,8 @@ SEGMENT = 1 << 18
 SAMPLE_ROWS = 20_000
 TYPICAL_GRAMS = 1_000
 EXTRA_GRAMS = 100
+RANGES = 1_000
+FEW_ROWS = 10_000
 
 
 def grams(column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
@@ -130,25 +132,26 @@ def learned_cut(weighed: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE
 def resampling_threshold(weighed: DataFrame, cut: float) -> float:
     """The `draw` that a row needs to be among the top k, which samples rows in proportion to their weights.
 
-    k is the number of rows that weigh at least `cut`. Rows are counted in narrow ranges of `draw`; only the range
-    that holds the k-th row is sorted.
+    k is the number of rows that weigh at least `cut`. Rows are counted in a fixed number of ranges of `draw`, then
+    again inside the range that holds the k-th row, until few enough are left to sort.
     """
-    ranged = weighed.select("draw", "log_weight", F.floor(F.col("draw") * 1000).alias("range"))
-    counts = (
-        ranged.groupBy("range")
-        .agg(F.count("*").alias("n"), F.count_if(F.col("log_weight") >= cut).alias("good"))
-        .select(
-            "range", "n",
-            F.expr("sum(n) OVER (ORDER BY range DESC)").alias("until"),
-            F.expr("sum(good) OVER ()").alias("k"),
-        )
-    )
-    last = counts.filter("until >= k AND until - n < k").first()
-    if last is None:
+    place = weighed.filter(F.col("log_weight") >= cut).count()
+    if not place:
         return float("inf")
-    place = int(last["k"] - (last["until"] - last["n"]))
-    inside = ranged.filter(F.col("range") == last["range"]).select("draw").orderBy(F.desc("draw")).limit(place)
-    return float(inside.agg(F.min("draw")).first()[0])
+    inside = weighed.select("draw")
+    while True:
+        low, high, n = inside.agg(F.min("draw"), F.max("draw"), F.count("*")).first()
+        if low == high:
+            return float(low)
+        if n <= FEW_ROWS:
+            return float(inside.orderBy(F.desc("draw")).limit(place).agg(F.min("draw")).first()[0])
+        part = F.floor((F.col("draw") - low) / (high - low) * RANGES)
+        counts = dict(inside.groupBy(part.alias("range")).agg(F.count("*")).collect())
+        for held in sorted(counts, reverse=True):
+            if place <= counts[held]:
+                break
+            place -= counts[held]
+        inside = inside.filter(part == held)
 
 
 def labelled(labels: DataFrame, sample_rows: int) -> DataFrame:
