@@ -4,11 +4,14 @@ from __future__ import annotations
 
 import os
 from collections.abc import Sequence
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripflow.llm.alignment import alignments, text_key
 from tripflow.llm.bpe import decode, encode, read_ranks
+from tripflow.llm.language import identify, learn_languages
 from tripflow.llm.mixing import Source, mix_sources
 from tripflow.llm.near_text import near_texts
 from tripflow.llm.near_vectors import near_vectors
@@ -141,3 +144,23 @@ def quality_selection(spark: SparkSession, folder: str) -> DataFrame:
     weighed = materialise(weigh(documents, ratios).select("doc_id", "log_weight", "draw"))
     threshold = resampling_threshold(weighed, learned_cut(weighed, labels))
     return weighed.withColumn("kept", F.col("draw") >= threshold)
+
+
+def tokenizer_alignment(spark: SparkSession, folder: str, vocabularies: str | None = None) -> DataFrame:
+    """How the tokens of two vocabularies line up in each document, and how usual its pairs of tokens are.
+
+    `vocabularies` is a folder with byte_bpe_50k.json and piece_bpe_32k.model; by default $TOKENIZER_DIR.
+    """
+    place = vocabularies or os.environ["TOKENIZER_DIR"]
+    files = [Path(place, name).read_bytes() for name in ("byte_bpe_50k.json", "piece_bpe_32k.model")]
+    documents = read_table(spark, folder, "documents").select("doc_id", "text")
+    texts, _ = alignments(documents, *files)
+    return documents.select("doc_id", text_key("text").alias("text_key")).join(texts, "text_key").drop("text_key")
+
+
+def languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document, learned from three quarters of the labelled ones; the others are held out."""
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2, F.lit(False))
+    documents = read_table(spark, folder, "documents").withColumn("held_out", held_out)
+    network = learn_languages(documents.filter("NOT held_out"))
+    return identify(documents.select("doc_id", "held_out", "text"), network).drop("text")
