@@ -18,8 +18,8 @@ def with_origin_point(rows: DataFrame) -> DataFrame:
     }).withColumn("origin_valid", F.col("origin_lon").isNotNull() & F.col("origin_lat").isNotNull())
 
 
-def region_bbox(rows: DataFrame) -> DataFrame:
-    """Min and max origin latitude and longitude per region over valid origins.
+def region_bbox(rows: DataFrame, *by: str) -> DataFrame:
+    """Min and max origin latitude and longitude per region, and per ``by``, over valid origins.
 
     A region whose origins are all missing or invalid gets four NULLs. A hash
     aggregate with map-side combine, so a dominant region costs nothing extra.
@@ -27,12 +27,18 @@ def region_bbox(rows: DataFrame) -> DataFrame:
     pts = with_origin_point(rows.where(F.col("region").isNotNull()))
     lat = F.when(F.col("origin_valid"), F.col("origin_lat"))
     lon = F.when(F.col("origin_valid"), F.col("origin_lon"))
-    return pts.groupBy("region").agg(
+    return pts.groupBy(*by, "region").agg(
         F.min(lat).alias("min_lat"), F.min(lon).alias("min_lon"),
         F.max(lat).alias("max_lat"), F.max(lon).alias("max_lon"),
     )
 
 
+def merged_boxes(boxes: DataFrame) -> DataFrame:
+    """One box per region around all of its boxes."""
+    return boxes.groupBy("region").agg(*[F.min(c).alias(c) for c in ("min_lat", "min_lon")],
+                                       *[F.max(c).alias(c) for c in ("max_lat", "max_lon")])
+
+
 def country_of(country: str = "country", display_name: str = "display_name", matched: str = "matched") -> F.Column:
     """Structured country if non-empty, else the trimmed last part of the address, else not found."""
     last_part = F.regexp_replace(F.substring_index(F.col(display_name), ",", -1), r"^\s+|\s+$", "")

@@ -106,6 +106,17 @@ FACT_PROGRESS = TableSpec(
     "meta.fact_progress", _schema(("silver_batch", S), ("run_id", S), ("recorded_at", TS)),
 )
 
+# The box around the origins of one cell-phone load in one region.
+BOXES = TableSpec(
+    "meta.region_boxes", _schema(("load_id", S), ("region", S), ("min_lat", D), ("min_lon", D), ("max_lat", D), ("max_lon", D)),
+)
+
+# Kept in the archive, beside the files.
+ARCHIVED = TableSpec(
+    "deliveries", _schema(("file_id", L), ("path", S), ("file_name", S), ("size_bytes", L), ("landed_at", TS),
+                          ("archived_path", S)),
+)
+
 QUARANTINE = TableSpec(
     "quarantine.rows",
     _schema(("target_table", S), ("reason", S), ("bronze_table", S), ("file_id", L), ("line_no", I),

@@ -11,6 +11,7 @@ from __future__ import annotations
 import traceback
 import uuid
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 from datetime import datetime, timezone
 from functools import reduce
@@ -23,17 +24,18 @@ from pyspark.sql.types import IntegerType, StructField, StructType
 from tripflow.functions import uuid_from_text
 from tripflow.operators.audit import fold_log
 from tripflow.operators.joins import join_small
-from tripflow.operators.geo import dimension_rows, region_bbox, region_country, with_origin_point
-from tripflow.operators.landing import BRONZE_TABLES, DATA_FIELDS, PROVIDER_RANK, file_verdicts, is_loadable
+from tripflow.operators.geo import dimension_rows, merged_boxes, region_bbox, region_country, with_origin_point
+from tripflow.operators.landing import BRONZE_TABLES, DATA_FIELDS, PROVIDER_RANK, file_verdicts, is_loadable, target_table
 from tripflow.operators.marts import WEEK_KEY, countable, weekly_counts, with_week
 from tripflow.operators.merge import insert_if_absent, upsert
 from tripflow.operators.schemas import (
-    AUDIT_EVENTS, BRONZE, DIMENSION, EVENTS_FACT, FACT_PROGRESS, MANIFEST, QUARANTINE, SILVER, SILVER_PROGRESS, WEEKLY,
-    conform,
+    ARCHIVED, AUDIT_EVENTS, BOXES, BRONZE, DIMENSION, EVENTS_FACT, FACT_PROGRESS, MANIFEST, QUARANTINE, SILVER,
+    SILVER_PROGRESS, WEEKLY, conform,
 )
 from tripflow.operators.trips import derive_trip_columns, first_per_key, trip_id
 from tripflow.functions.text import na_to_null
-from tripflow.plans.warehouse import Warehouse
+from tripflow.plans.warehouse import Warehouse, _hadoop_fs
+from tripflow.sources.records import list_files, read_records
 
 CELL_PHONE_TABLE = "bronze.cell_phone_data"
 
@@ -172,20 +174,40 @@ def start_from_stored(warehouse: Warehouse, prior_trips: DataFrame, prior_weekly
 
 # Bronze -------------------------------------------------------------------
 
+# What tells one delivered file from another.
+DELIVERY = ["path", "size_bytes", "landed_at"]
+
+
+def known_deliveries(warehouse: Warehouse) -> DataFrame:
+    """Files that must not load again; ``_known`` says why: 'already_loaded' or 'withdrawn'."""
+    manifest = warehouse.read(MANIFEST.name, MANIFEST.schema).where(F.col("outcome").isin("loaded", "withdrawn"))
+    return manifest.groupBy(*DELIVERY).agg(F.when(
+        F.max(F.col("outcome") == "withdrawn"), F.lit("withdrawn")).otherwise(F.lit("already_loaded")).alias("_known"))
+
+
+def loaded_entries(warehouse: Warehouse) -> DataFrame:
+    """Manifest entries of the deliveries whose lines are in bronze: loaded, and not withdrawn since."""
+    manifest = warehouse.read(MANIFEST.name, MANIFEST.schema)
+    withdrawn = manifest.where(F.col("outcome") == "withdrawn").select("load_id")
+    return manifest.where(F.col("outcome") == "loaded").join(withdrawn, "load_id", "left_anti")
+
+
+def is_attempted() -> Column:
+    """Whether this run loads the file or tried to."""
+    return F.col("outcome").isin("loaded", "failed")
+
 def plan_deliveries(run: Run, files: DataFrame, lines: DataFrame) -> DataFrame:
     """Routable files of this batch with verdict and whether an earlier batch loaded them.
 
     A file loaded successfully before (same path, size and landing time in the
-    manifest) is never loaded again; a failed one is tried again. The small
-    per-file plan is checkpointed so every later use sees the same rows.
+    manifest) is never loaded again, nor is one that was withdrawn; a failed one
+    is tried again. The small per-file plan is checkpointed so every later use
+    sees the same rows.
     """
     verdicts = file_verdicts(files, lines).where(F.col("target_table").isNotNull()).withColumn(
         "load_id", delivery_id())
-    manifest = run.warehouse.read(MANIFEST.name, MANIFEST.schema)
-    loaded = manifest.where(F.col("outcome") == "loaded").select("path", "size_bytes", "landed_at").distinct()
-    known = loaded.withColumn("_known", F.lit(True))
-    planned = verdicts.join(known, ["path", "size_bytes", "landed_at"], "left").withColumn(
-        "outcome", F.when(F.col("_known"), F.lit("already_loaded")).otherwise(F.col("outcome"))
+    planned = verdicts.join(known_deliveries(run.warehouse), DELIVERY, "left").withColumn(
+        "outcome", F.coalesce("_known", "outcome")
     ).withColumn("log_id", uuid_from_text(F.concat_ws(":", F.lit(run.run_id), F.col("load_id"))))
     return planned.drop("_known").checkpoint(eager=True)
 
@@ -218,7 +240,7 @@ def write_bronze(run: Run, lines: DataFrame, plan: DataFrame) -> str:
 def plan_events(run: Run, plan: DataFrame, start: bool) -> DataFrame:
     """Start or end audit events, one per delivery the plan loads or fails."""
     loads = F.col("outcome") == "loaded"
-    return plan.where(F.col("outcome") != "already_loaded").select(
+    return plan.where(is_attempted()).select(
         F.md5(F.concat_ws(":", F.col("log_id"), F.lit("start" if start else "end"))).alias("event_id"),
         "log_id", F.lit(run.run_id).alias("run_id"), F.col("target_table").alias("table_name"),
         F.col("path").alias("source_file"),
@@ -232,7 +254,7 @@ def plan_events(run: Run, plan: DataFrame, start: bool) -> DataFrame:
 
 def record_loads(run: Run, plan: DataFrame, bronze_folder: str) -> None:
     """Manifest entries for the batch; written only after its bronze write succeeded."""
-    entries = plan.where(F.col("outcome") != "already_loaded").select(
+    entries = plan.where(is_attempted()).select(
         "load_id", F.lit(run.run_id).alias("run_id"), "file_id", "path", "size_bytes", "landed_at",
         F.col("target_table").alias("bronze_table"), "outcome", "rows_loaded",
         F.lit(bronze_folder).alias("bronze_folder"),
@@ -244,9 +266,12 @@ def ingest_bronze(run: Run, files: DataFrame, lines: DataFrame) -> DataFrame:
     """Load every routable, not yet loaded file into its bronze table, logging each file.
 
     Returns the plan: one row per routable file with outcome 'loaded',
-    'failed' or 'already_loaded' and rows_loaded.
+    'failed', 'already_loaded' or 'withdrawn' and rows_loaded. Without a file
+    to load, nothing is written.
     """
     plan = plan_deliveries(run, files, lines)
+    if plan.where(is_attempted()).isEmpty():
+        return plan
     run.warehouse.append(AUDIT_EVENTS.name, plan_events(run, plan, True), once(f"{run.run_id}-bronze-start"))
     try:
         record_loads(run, plan, write_bronze(run, lines, plan))
@@ -260,45 +285,75 @@ def ingest_bronze(run: Run, files: DataFrame, lines: DataFrame) -> DataFrame:
     return plan
 
 
-def archive_loaded(run: Run, plan: DataFrame, landing_root: str, archive_root: str) -> int:
-    """Copy files the batch loaded from ``landing_root`` to ``archive_root/<load_id>/``.
+def archive_loaded(run: Run, plan: DataFrame, landing_root: str, archive_root: str, move: bool = False) -> int:
+    """Put the files that the batch loaded under ``archive_root/files/<load_id>/``; returns their number.
 
-    Called only after the manifest entry committed. The landed file itself is
-    left in place (the manifest keeps it from loading again); failed files are
-    not archived and are retried. Each delivery keeps its own archive folder,
-    so a later file of the same name never overwrites it. Returns the number
-    of files archived.
+    Called only after the manifest entry committed. Failed files stay where
+    they landed and are tried again. With ``move`` a file is renamed, which the storage does without
+    copying its bytes, and landing never grows; otherwise it is copied and stays. A file that
+    was replaced since it was listed is left alone. Each delivery has an archive folder of its
+    own, so none replaces another. The archive's own table ``deliveries`` keeps what a replay needs to
+    know of each file, such as when it landed.
     """
-    from tripflow.plans.warehouse import _hadoop_fs
-
-    spark = run.spark
-    landing_root = landing_root.rstrip("/")
-    moved = 0
-    for r in plan.where(F.col("outcome") == "loaded").select("path", "load_id").toLocalIterator():
-        src_path = r["path"]
-        rel = src_path.split(landing_root.split(":", 1)[-1], 1)[-1].lstrip("/")
-        fs, src = _hadoop_fs(spark, src_path)
-        jvm = spark.sparkContext._jvm
-        dst = jvm.org.apache.hadoop.fs.Path(f"{archive_root.rstrip('/')}/{r['load_id']}/{rel}")
-        if fs.exists(src) and not fs.exists(dst):
-            moved += int(jvm.org.apache.hadoop.fs.FileUtil.copy(
-                fs, src, fs, dst, False, spark.sparkContext._jsc.hadoopConfiguration()))
-    return moved
-
-
-def ingest_landing_folder(run: Run, landing_root: str, archive_root: str) -> DataFrame:
+    jvm, conf = run.spark.sparkContext._jvm, run.spark.sparkContext._jsc.hadoopConfiguration()
+    archive = Warehouse(run.spark, archive_root)
+    fs, landing = _hadoop_fs(run.spark, landing_root)
+    top = len(fs.makeQualified(landing).toUri().getPath().rstrip("/"))
+
+    def put(row) -> tuple | None:
+        source = jvm.org.apache.hadoop.fs.Path(row["path"])
+        target = jvm.org.apache.hadoop.fs.Path(
+            f"{archive.root}/files/{row['load_id']}{source.toUri().getPath()[top:]}")
+        if not fs.exists(target):
+            status = fs.getFileStatus(source) if fs.exists(source) else None
+            if status is None or _landed_at(status) != row["landed_at"] or status.getLen() != row["size_bytes"]:
+                return None
+            fs.mkdirs(target.getParent())
+            if not (fs.rename(source, target) if move
+                    else jvm.org.apache.hadoop.fs.FileUtil.copy(fs, source, fs, target, False, conf)):
+                return None
+        return (row["file_id"], row["path"], row["file_name"], row["size_bytes"], row["landed_at"],
+                fs.makeQualified(target).toString())
+
+    loaded = plan.where(F.col("outcome") == "loaded").select("load_id", "file_name", "file_id", *DELIVERY)
+    with ThreadPoolExecutor(16) as pool:
+        done = [row for row in pool.map(put, loaded.toLocalIterator()) if row]
+    if done:
+        archive.append(ARCHIVED.name, run.spark.createDataFrame(done, ARCHIVED.schema), once(run.run_id))
+    return len(done)
+
+
+def _landed_at(status) -> datetime:
+    return datetime.fromtimestamp(status.getModificationTime() / 1000, timezone.utc).replace(tzinfo=None)
+
+
+def ingest_landing_folder(run: Run, landing_root: str, archive_root: str, move: bool = False) -> DataFrame:
     """Load the CSV deliveries at any depth under ``landing_root`` once each, then archive the loaded files.
 
-    Returns the load plan (one row per routable file with its outcome).
+    Files that the manifest knows are dropped from the listing before any is
+    read. ``move`` takes archived files out of the landing folder. Returns the load plan
+    (one row per routable file with its outcome).
     """
-    from tripflow.sources.deliveries import read_deliveries
-
-    files, lines = read_deliveries(run.spark, landing_root)
-    plan = ingest_bronze(run, files, lines)
-    archive_loaded(run, plan, landing_root, archive_root)
+    listed = list_files(run.spark, landing_root).where(target_table().isNotNull()).checkpoint(eager=True)
+    known = known_deliveries(run.warehouse)
+    files, lines = read_records(listed.join(known, DELIVERY, "left_anti"))
+    seen = listed.join(known, DELIVERY, "left_semi").select(*files.columns[:-1], F.lit(None).cast("string").alias("header"))
+    plan = ingest_bronze(run, files.unionByName(seen), lines)
+    archive_loaded(run, plan, landing_root, archive_root, move)
     return plan
 
 
+def read_archive(spark: SparkSession, archive_root: str) -> tuple[DataFrame, DataFrame]:
+    """(files, lines) of all archived deliveries, as they were when they landed."""
+    archive = Warehouse(spark, archive_root)
+    kept = archive.read(ARCHIVED.name, ARCHIVED.schema).dropDuplicates(["archived_path"]).checkpoint(eager=True)
+    stored = list_files(spark, f"{archive.root}/files").select(F.col("path").alias("archived_path"), "uri")
+    found = kept.join(stored, "archived_path")
+    files, lines = read_records(found.withColumn("path", F.col("archived_path")))
+    headers = files.select("file_id", "header")
+    return kept.drop("archived_path").join(headers, "file_id"), lines
+
+
 def read_bronze(warehouse: Warehouse, where=None) -> DataFrame:
     """Bronze rows of every load the manifest records as loaded.
 
@@ -307,8 +362,12 @@ def read_bronze(warehouse: Warehouse, where=None) -> DataFrame:
     every loaded line once. ``where`` may name the partition columns
     bronze_table and load_id to prune. Only the folder list reaches the driver.
     """
-    manifest = warehouse.read(MANIFEST.name, MANIFEST.schema).where(F.col("outcome") == "loaded")
-    folders = sorted(r["bronze_folder"] for r in manifest.select("bronze_folder").distinct().collect())
+    manifest = warehouse.read(MANIFEST.name, MANIFEST.schema)
+    folders = sorted(r["bronze_folder"] for r in loaded_entries(warehouse).select("bronze_folder").distinct().collect())
+    withdrawn = [r["load_id"] for r in manifest.where(F.col("outcome") == "withdrawn").select("load_id").distinct().collect()]
+    if withdrawn:
+        remaining = ~F.col("load_id").isin(withdrawn)
+        where = remaining if where is None else where & remaining
     return warehouse.read_folders("bronze", BRONZE.schema, folders, where)
 
 
@@ -325,8 +384,7 @@ def _ranked(bronze: DataFrame) -> DataFrame:
 def pending_loads(warehouse: Warehouse) -> DataFrame:
     """Manifest entries of the loaded deliveries that no successful silver step has consumed yet."""
     done = warehouse.read(SILVER_PROGRESS.name, SILVER_PROGRESS.schema).select("load_id")
-    manifest = warehouse.read(MANIFEST.name, MANIFEST.schema)
-    return manifest.where(F.col("outcome") == "loaded").join(done, "load_id", "left_anti")
+    return loaded_entries(warehouse).join(done, "load_id", "left_anti")
 
 
 def read_loads(warehouse: Warehouse, loads: DataFrame) -> DataFrame:
@@ -431,6 +489,8 @@ def read_silver(warehouse: Warehouse, where: Column | None = None, exclude_batch
 def recount_touched_weeks(run: Run, new_rows: DataFrame) -> int:
     """Recount from all of silver only the region-weeks that ``new_rows`` fall in, and upsert them.
 
+    Those that have no trip left, after a withdrawal, leave the weekly table.
+
     Groups are chosen by key (region, ISO week, calendar year), never by date
     range, because a week and its calendar year can disagree at year ends.
     The calendar year is part of the key, so silver is read only for the
@@ -442,7 +502,7 @@ def recount_touched_weeks(run: Run, new_rows: DataFrame) -> int:
         return 0
     silver = with_week(countable(read_silver(run.warehouse, F.col("dep_year").isin(years))))
     counts = weekly_counts(silver.join(touched, list(WEEK_KEY), "left_semi").drop("week_number", "year"))
-    return upsert_weekly_counts(run, counts)
+    return upsert_weekly_counts(run, counts, touched)
 
 
 def build_weekly(run: Run) -> int:
@@ -458,9 +518,14 @@ def build_weekly(run: Run) -> int:
     return upsert_weekly_counts(run, weekly_counts(silver))
 
 
-def upsert_weekly_counts(run: Run, counts: DataFrame) -> int:
+def upsert_weekly_counts(run: Run, counts: DataFrame, recounted: DataFrame | None = None) -> int:
+    """Write the weekly table's next version; weeks in ``recounted`` without a count are dropped from it."""
     wh = run.warehouse
     stored = wh.read_snapshot(WEEKLY.name, WEEKLY.schema)
+    if recounted is not None:
+        counts = counts.checkpoint(eager=True)
+        empty = recounted.join(counts, list(WEEK_KEY), "left_anti")
+        stored = stored.join(empty, list(WEEK_KEY), "left_anti")
     merged = upsert(stored, counts, list(WEEK_KEY), ["avg_trips_daily", "total_trips"], run.now())
     obs = Observation(f"weekly-{uuid.uuid4().hex}")
     merged = merged.observe(obs, F.count(F.when(F.col("action") != "kept", 1)).alias("changed"))
@@ -499,35 +564,43 @@ def build_events_fact(run: Run) -> int:
     return inserted
 
 
+def box_new_loads(run: Run) -> DataFrame:
+    """One box per region and cell-phone load; only loads that have none yet are read.
+
+    Returns the boxes of all loads in bronze. Unparsable origins and rows
+    without a region are quarantined when their load is first read.
+    """
+    wh = run.warehouse
+    loads = loaded_entries(wh).where(F.col("bronze_table") == CELL_PHONE_TABLE)
+    stored = wh.read(BOXES.name, BOXES.schema)
+    pending = loads.join(stored, "load_id", "left_anti")
+    if not pending.isEmpty():
+        rows = read_loads(wh, pending)
+        run.quarantine(with_origin_point(rows), DIMENSION.name, {
+            "null_region": F.col("region").isNull(),
+            "bad_origin": F.col("origin_coord").isNotNull() & ~F.col("origin_valid")}, f"dimension-{run.run_id}")
+        wh.append(BOXES.name, conform(region_bbox(rows, "load_id"), BOXES), once(f"{run.run_id}-boxes"))
+        stored = wh.read(BOXES.name, BOXES.schema)
+    return stored.join(loads, "load_id", "left_semi")
+
+
 def build_dimension(run: Run, gazetteer: DataFrame, load_ids: list[str] | None = None) -> int:
-    """Rebuild region boxes from cell-phone origins and upsert the dimension.
-
-    Origins come from bronze cell-phone rows only, before dedup. Unparsable
-    origins and rows without a region are quarantined. With ``load_ids`` only
-    those bronze loads are read and each touched region's new box is merged
-    with its stored bounds (the minimum and maximum of a union are those of
-    its parts, so this equals a rebuild over all of bronze); without, every
-    cell-phone row is read. Returns inserted plus updated rows.
+    """Merge the boxes of all cell-phone loads per region and upsert the dimension.
+
+    Origins come from bronze cell-phone rows only, before dedup. The minimum
+    and maximum of a union are those of its parts, so merged boxes equal a
+    rebuild over all of bronze, while a run reads its new loads only. With
+    ``load_ids`` only the regions of those loads are updated, and regions that
+    have no load left, after a withdrawal, leave the dimension. Returns inserted plus updated rows.
     """
     wh = run.warehouse
-    where = F.col("bronze_table") == CELL_PHONE_TABLE
-    if load_ids is not None:
-        where = where & F.col("load_id").isin(*load_ids)
-    rows = read_bronze(wh, where)
-    pts = with_origin_point(rows)
-    run.quarantine(pts, DIMENSION.name, {"null_region": F.col("region").isNull(),
-                                         "bad_origin": F.col("origin_coord").isNotNull() & ~F.col("origin_valid")},
-                   f"dimension-{run.run_id}" if load_ids is not None else "dimension")
+    boxes = box_new_loads(run)
     stored = wh.read_snapshot(DIMENSION.name, DIMENSION.schema)
-    box = region_bbox(rows)
     if load_ids is not None:
-        old = stored.select("region", *[F.col(c).alias(f"_old_{c}") for c in ("min_lat", "min_lon", "max_lat", "max_lon")])
-        box = box.join(old, "region", "left").select(
-            "region",
-            F.least("min_lat", "_old_min_lat").alias("min_lat"), F.least("min_lon", "_old_min_lon").alias("min_lon"),
-            F.greatest("max_lat", "_old_max_lat").alias("max_lat"),
-            F.greatest("max_lon", "_old_max_lon").alias("max_lon"))
-    new = dimension_rows(box, region_country(rows, gazetteer))
+        touched = wh.read(BOXES.name, BOXES.schema).where(F.col("load_id").isin(load_ids)).select("region").distinct()
+        boxes = boxes.join(touched, "region", "left_semi")
+        stored = stored.join(touched.join(boxes, "region", "left_anti"), "region", "left_anti")
+    new = dimension_rows(merged_boxes(boxes), region_country(boxes, gazetteer))
     values = ["country", "min_lat", "min_lon", "max_lat", "max_lon", "region_bounding_box"]
     merged = upsert(stored, new, ["region"], values, run.now())
     obs = Observation(f"dim-{uuid.uuid4().hex}")
@@ -562,8 +635,54 @@ def run_medallion(run: Run, files: DataFrame, lines: DataFrame, gazetteer: DataF
         log_id = str(uuid.uuid4())
         run.log_start(log_id, "bronze", "landing")
         run.log_end(log_id, "bronze", "landing", False, 0, _message(exc))
+    return build_layers(run, gazetteer)
+
+
+def build_layers(run: Run, gazetteer: DataFrame) -> DataFrame:
+    """Silver, weekly fact, trip fact and dimension from what bronze holds; returns the run's steps."""
     build_silver(run)
     run.logged(WEEKLY.name, SILVER.name, lambda: build_weekly(run))
     run.logged(EVENTS_FACT.name, SILVER.name, lambda: build_events_fact(run))
     run.logged(DIMENSION.name, CELL_PHONE_TABLE, lambda: build_dimension(run, gazetteer))
     return run.outcomes()
+
+
+# Corrections ------------------------------------------------------------------
+
+def withdraw_deliveries(run: Run, withdrawn: DataFrame, gazetteer: DataFrame) -> tuple[str, int]:
+    """Take deliveries (``file_id``) back out of all tables, as though they had never landed; one logged step.
+
+    A similar trip that lost its kept line is represented by the next one in
+    order from the remaining deliveries, or disappears. Only silver batches with withdrawn lines, the weeks
+    and regions of those lines and lines that share a key with them are read or
+    written again. Everything follows from the withdrawn lines, which stay in
+    their bronze folder, unseen by readers: a withdrawal that was interrupted can simply be repeated.
+    Returns the step's status and the withdrawn bronze lines.
+    """
+    wh = run.warehouse
+
+    def work() -> int:
+        manifest = wh.read(MANIFEST.name, MANIFEST.schema)
+        entries = manifest.where(F.col("outcome") == "loaded").join(withdrawn, "file_id", "left_semi").checkpoint(eager=True)
+        if entries.isEmpty():
+            return 0
+        wh.append(MANIFEST.name, conform(entries.withColumn("outcome", F.lit("withdrawn")), MANIFEST), once(f"{run.run_id}-withdrawn"))
+        gone = derive_trip_columns(_ranked(read_loads(wh, entries))).withColumn("trip_id", trip_id()).checkpoint(eager=True)
+        wh.delete_rows(SILVER.name, SILVER.schema, entries.select("file_id"), "file_id",
+                       lambda rows, batch: write_silver(wh, rows, batch))
+        consumed = loaded_entries(wh).join(wh.read(SILVER_PROGRESS.name, SILVER_PROGRESS.schema), "load_id", "left_semi")
+        rivals = derive_trip_columns(_ranked(read_loads(wh, consumed))).where(~F.col("datetime_invalid"))
+        keys = gone.select("similarity_key").dropna().distinct()
+        write_silver(wh, silver_candidates(run, join_small(rivals, keys, "similarity_key", "left_semi")), f"{run.run_id}-silver")
+        months = [r[0] for r in gone.select((F.year("departure_time") * 12 + F.month("departure_time"))).distinct().collect()]
+        kept = read_silver(wh, F.col("dep_year").isNull() | (F.col("dep_year") * 12 + F.col("dep_month")).isin(
+            [month for month in months if month is not None]))
+        wh.delete_rows(EVENTS_FACT.name, EVENTS_FACT.schema, gone.select("trip_id").distinct().join(kept, "trip_id", "left_anti"),
+                       "trip_id", lambda rows, batch: wh.append(EVENTS_FACT.name, rows, batch))
+        recount_touched_weeks(run, gone)
+        cells = [r["load_id"] for r in entries.where(F.col("bronze_table") == CELL_PHONE_TABLE).select("load_id").collect()]
+        if cells:
+            build_dimension(run, gazetteer, cells)
+        return gone.count()
+
+    return run.logged(SILVER.name, "Withdrawal", work)

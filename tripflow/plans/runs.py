@@ -276,6 +276,30 @@ def bronze_append(spark: SparkSession, folder: str) -> DataFrame:
     return spark.createDataFrame(out, "bronze_table string, round int, rows_added bigint, rows_total bigint")
 
 
+def withdraw_deliveries(spark: SparkSession, folder: str, file_ids: list[int] | None = None) -> DataFrame:
+    """Silver after deliveries were withdrawn, and which of its lines came in for a withdrawn one.
+
+    By default the earliest loaded file of each bronze table is withdrawn from a warehouse built from all files.
+    """
+    src = inputs(spark, folder)
+    run = fresh_run(spark, "withdrawal")
+    jobs.run_medallion(run, src.files, src.lines, src.gazetteer)
+    if file_ids is None:
+        earliest = jobs.loaded_entries(run.warehouse).groupBy("bronze_table").agg(
+            F.min(F.struct("landed_at", "file_id"))["file_id"].alias("file_id"))
+        withdrawn = earliest.select("file_id").checkpoint(eager=True)
+    else:
+        withdrawn = spark.createDataFrame([(one,) for one in file_ids], "file_id bigint")
+    line = ["file_id", "line_no"]
+    before = jobs.read_silver(run.warehouse).select(*line, F.lit(False).alias("promoted"))
+    correction = jobs.Run(run.warehouse)
+    status, _ = jobs.withdraw_deliveries(correction, withdrawn, src.gazetteer)
+    if status == "fail":
+        raise RuntimeError(correction.outcomes().first()["error_message"])
+    return jobs.read_silver(run.warehouse).join(before, line, "left").select(
+        *line, "similarity_key", F.coalesce("promoted", F.lit(True)).alias("promoted"))
+
+
 # Reference statements for the jobs above whose output carries no clock values.
 
 _NEW_SILVER = """,
@@ -457,3 +481,22 @@ dim AS (
 SELECT w.region, w.week_number, w.year, w.avg_trips_daily AS weekly_avg, w.total_trips, d.country, d.box AS bounding_box
 FROM weekly w LEFT JOIN dim d ON d.region = w.region
 """)
+
+WITHDRAW_DELIVERIES_SQL = with_loaded(""",
+withdrawn AS (
+  SELECT file_id FROM outcomes WHERE outcome = 'loaded'
+  QUALIFY row_number() OVER (PARTITION BY target_table ORDER BY landed_at, file_id) = 1
+),
+before AS (
+  SELECT file_id, line_no FROM dedup_input
+  QUALIFY row_number() OVER (PARTITION BY coalesce(similarity_key, 'line:' || file_id || ':' || line_no)
+                             ORDER BY provider_rank, landed_at, file_id, line_no) = 1
+),
+remaining AS (
+  SELECT * FROM dedup_input WHERE file_id NOT IN (SELECT file_id FROM withdrawn)
+  QUALIFY row_number() OVER (PARTITION BY coalesce(similarity_key, 'line:' || file_id || ':' || line_no)
+                             ORDER BY provider_rank, landed_at, file_id, line_no) = 1
+)
+SELECT r.file_id, r.line_no, r.similarity_key, b.file_id IS NULL AS promoted
+FROM remaining r LEFT JOIN before b ON b.file_id = r.file_id AND b.line_no = r.line_no
+""")

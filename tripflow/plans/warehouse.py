@@ -20,11 +20,14 @@ Nothing is ever overwritten or deleted:
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tripflow.operators.joins import join_small
+
 
 def _hadoop_fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
@@ -101,6 +104,25 @@ class Warehouse:
         folders = [f for b, f in sorted(self.committed(table).items()) if b != exclude_batch]
         return self.read_folders(table, schema, folders, where)
 
+    def delete_rows(self, table: str, schema: StructType, gone: DataFrame, on: str,
+                    write: Callable[[DataFrame, str], object]) -> int:
+        """Take the rows whose ``on`` is in ``gone`` out of an append table; returns the batches written again.
+
+        Each batch that holds such a row is written once more without it, by
+        ``write(rows, batch)``; readers then take the new attempt. Others are only scanned for ``on``.
+        """
+        latest = self.committed(table)
+        if not latest:
+            return 0
+        gone = gone.select(on).distinct().checkpoint(eager=True)
+        stored = self.spark.read.schema(schema).option("basePath", self.path(table)).parquet(*latest.values())
+        held = join_small(stored.select(on, F.col("_metadata.file_path").alias("file")), gone, on, "left_semi")
+        folders = {r[0] for r in held.select(F.regexp_extract("file", "/batch=([^/]+)/", 1)).distinct().collect()}
+        found = [batch for batch, folder in latest.items() if folder.rsplit("/batch=", 1)[1] in folders]
+        for batch in found:
+            write(join_small(self.read_folders(table, schema, [latest[batch]]), gone, on, "left_anti"), batch)
+        return len(found)
+
     def batches(self, table: str) -> list[str]:
         """Names of the committed logical batches of an append table."""
         return sorted(self.committed(table))
