@@ -16,6 +16,8 @@ from pyspark.sql.types import (
     TimestampNTZType,
 )
 
+from tripflow.session import checkpoint_dir
+
 S, TS, L, I, D = StringType(), TimestampNTZType(), LongType(), IntegerType(), DoubleType()
 
 
@@ -168,3 +170,32 @@ def violations(rows: DataFrame, spec: TableSpec, table_name: str | None = None)
     for p in parts[1:]:
         out = out.unionByName(p)
     return out.where(F.col("violations") > 0).select(F.lit(name).alias("table_name"), "rule", "violations")
+
+
+def marked_faults(rows: DataFrame, spec: TableSpec) -> DataFrame:
+    """The rows in the table's columns, with ``reason``: the first rule that a row breaks, or NULL.
+
+    Rules are required columns ('null:<column>'), allowed values
+    ('value:<column>') and keys ('duplicate:<columns>'): of the rows that are
+    otherwise sound and share a key, all but one are faulty. A key with a NULL
+    in it is never shared. Rows are counted per key before they meet, and told
+    apart by a number of their own, so a key of any size takes no more than one row per task.
+    """
+    checkpoint_dir(rows.sparkSession)
+    faults = [F.when(F.col(c).isNull(), F.lit(f"null:{c}")) for c in spec.not_null]
+    faults += [F.when(F.col(c).isNotNull() & ~F.col(c).isin(*allowed), F.lit(f"value:{c}"))
+               for c, allowed in spec.checks.items()]
+    marked = conform(rows, spec).withColumns({
+        "reason": F.coalesce(*faults, F.lit(None).cast("string")), "row_number": F.monotonically_increasing_id(),
+    }).checkpoint(eager=True)
+    for key in dict.fromkeys([spec.keys, *[(c,) for c in spec.unique]]):
+        if not key:
+            continue
+        keyed = F.col("reason").isNull()
+        for c in key:
+            keyed = keyed & F.col(c).isNotNull()
+        first = marked.where(keyed).groupBy(*key).agg(F.min("row_number").alias("row_number")).select(
+            "row_number", F.lit(True).alias("first"))
+        marked = marked.join(first, "row_number", "left").withColumn("reason", F.when(
+            keyed & F.col("first").isNull(), F.lit("duplicate:" + ",".join(key))).otherwise(F.col("reason"))).drop("first")
+    return marked.drop("row_number")

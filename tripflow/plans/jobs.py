@@ -30,7 +30,7 @@ from tripflow.operators.marts import WEEK_KEY, countable, weekly_counts, with_we
 from tripflow.operators.merge import insert_if_absent, upsert
 from tripflow.operators.schemas import (
     ARCHIVED, AUDIT_EVENTS, BOXES, BRONZE, DIMENSION, EVENTS_FACT, FACT_PROGRESS, MANIFEST, QUARANTINE, SILVER,
-    SILVER_PROGRESS, WEEKLY, conform,
+    SILVER_PROGRESS, WEEKLY, TableSpec, conform, marked_faults,
 )
 from tripflow.operators.trips import derive_trip_columns, first_per_key, trip_id
 from tripflow.functions.text import na_to_null
@@ -138,6 +138,36 @@ def delivery_id(path="path", size="size_bytes", landed="landed_at") -> F.Column:
     return F.md5(F.concat_ws("|", F.col(path), F.col(size).cast("string"), F.col(landed).cast("string")))
 
 
+# Guarded writes -----------------------------------------------------------
+
+def write_guarded(run: Run, spec: TableSpec, rows: DataFrame, mode: str = "quarantine") -> tuple[str, int, int]:
+    """Append rows to a table under its contract; returns (status, rows written, rows quarantined).
+
+    In mode 'fail' any row that breaks a rule refuses the whole write: the step
+    is logged 'fail' and the table stays as it is. In mode 'quarantine' only
+    the rows that break a rule are diverted, whole, to ``quarantine.<table>`` with the rule as
+    reason. The rules hold within ``rows``; rows already stored are the caller's to exclude.
+    """
+    wh, diverted = run.warehouse, 0
+
+    def work() -> int:
+        nonlocal diverted
+        marked = marked_faults(rows, spec).checkpoint(eager=True)
+        sound = F.col("reason").isNull()
+        counts = marked.agg(F.count_if(sound), F.count_if(~sound)).first()
+        if counts[1] and mode == "fail":
+            reasons = [r[0] for r in marked.where(~sound).select("reason").distinct().orderBy("reason").collect()]
+            raise ValueError(f"{counts[1]} row(s) break the rules of {spec.name}: {', '.join(reasons)}")
+        if counts[1]:
+            wh.append(f"quarantine.{spec.name}", marked.where(~sound), f"{run.run_id}-{spec.name}")
+        wh.append(spec.name, marked.where(sound).drop("reason"), f"{run.run_id}-guarded")
+        diverted = int(counts[1])
+        return counts[0]
+
+    status, written = run.logged(spec.name, "Guarded write", work)
+    return status, written, diverted
+
+
 # Seeding ------------------------------------------------------------------
 
 # Silver batches are laid out by calendar year and month of departure, so jobs

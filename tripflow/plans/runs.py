@@ -15,9 +15,11 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripflow.operators.landing import BRONZE_TABLES, DATA_FIELDS
+from tripflow.operators.audit import fold_log
+from tripflow.operators.landing import BRONZE_TABLES, DATA_FIELDS, loaded_lines
 from tripflow.operators.marts import WEEK_KEY, enrich_weekly, weekly_counts
-from tripflow.operators.schemas import QUARANTINE
+from tripflow.operators.schemas import AUDIT_LOG, QUARANTINE, SILVER, WEEKLY
+from tripflow.operators.trips import derive_trip_columns, trip_id
 from tripflow.plans import jobs
 from tripflow.plans.sql import point_part, with_loaded
 from tripflow.plans.warehouse import Warehouse, count_of
@@ -276,6 +278,26 @@ def bronze_append(spark: SparkSession, folder: str) -> DataFrame:
     return spark.createDataFrame(out, "bronze_table string, round int, rows_added bigint, rows_total bigint")
 
 
+def guarded_table_writes(spark: SparkSession, folder: str) -> DataFrame:
+    """What becomes of three sets of rows when each is written under its table's rules, in either mode.
+
+    The sets are all trips before dedup, all requested region-weeks and the folded audit log.
+    """
+    src = inputs(spark, folder)
+    trips = derive_trip_columns(loaded_lines(src.files, src.lines)).where(~F.col("datetime_invalid"))
+    candidates = [
+        (SILVER, trips.withColumns({"trip_id": trip_id(), "inserted_at": F.lit(jobs.utc_now())})),
+        (WEEKLY, read_table(spark, folder, "stats_requests").select(*WEEK_KEY)),
+        (AUDIT_LOG, fold_log(read_table(spark, folder, "audit_events"))),
+    ]
+    out = []
+    for mode in ("fail", "quarantine"):
+        run = fresh_run(spark, f"guarded-{mode}")
+        out += [(spec.name, mode, *jobs.write_guarded(run, spec, rows, mode)) for spec, rows in candidates]
+    return spark.createDataFrame(
+        out, "table_name string, mode string, status string, rows_written bigint, rows_quarantined bigint")
+
+
 def withdraw_deliveries(spark: SparkSession, folder: str, file_ids: list[int] | None = None) -> DataFrame:
     """Silver after deliveries were withdrawn, and which of its lines came in for a withdrawn one.
 
@@ -500,3 +522,27 @@ remaining AS (
 SELECT r.file_id, r.line_no, r.similarity_key, b.file_id IS NULL AS promoted
 FROM remaining r LEFT JOIN before b ON b.file_id = r.file_id AND b.line_no = r.line_no
 """)
+
+GUARDED_TABLE_WRITES_SQL = with_loaded(""",
+trips AS (
+  SELECT count(*) AS n, count(DISTINCT similarity_key) + count(*) FILTER (WHERE similarity_key IS NULL) AS sound
+  FROM dedup_input
+),
+requests AS (
+  SELECT count(*) AS n, count(DISTINCT (region, week_number, year))
+           FILTER (WHERE region IS NOT NULL AND week_number IS NOT NULL AND year IS NOT NULL) AS sound
+  FROM stats_requests
+),
+log AS (
+  SELECT count(DISTINCT log_id) AS n, count(DISTINCT log_id) FILTER (WHERE status = 'processing') AS sound FROM audit_events
+),
+sets AS (
+  SELECT 'silver.trips_events' AS table_name, * FROM trips
+  UNION ALL SELECT 'gold.weekly_region_stats_fact', * FROM requests
+  UNION ALL SELECT 'audit.ingestion_logs', * FROM log
+)
+SELECT table_name, mode, CASE WHEN mode = 'fail' AND sound < n THEN 'fail' ELSE 'success' END AS status,
+       CASE WHEN mode = 'fail' AND sound < n THEN 0 ELSE sound END::BIGINT AS rows_written,
+       CASE WHEN mode = 'fail' THEN 0 ELSE n - sound END::BIGINT AS rows_quarantined
+FROM sets, (VALUES ('fail'), ('quarantine')) modes(mode)
+""")
