@@ -8,12 +8,13 @@ from __future__ import annotations
 
 import os
 import uuid
+from secrets import token_hex
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripflow.llm.bpe import encode, read_ranks
-from tripflow.llm.jobs import SECRET, WORD, rising_weights
+from tripflow.llm.jobs import WORD, rising_weights
 from tripflow.llm.mixing import mix_sources, mixed_rows
 from tripflow.llm.near_text import near_texts
 from tripflow.llm.quality import learn_ratios, learned_cut, resampling_threshold, weigh
@@ -51,8 +52,8 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 
 
 def protect(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Replace personal data by made-up data of the same kind."""
-    replaced = replace_personal(docs, "doc_id", SECRET)
+    """Replace personal data by made-up data of the same kind, keyed anew in each run."""
+    replaced = replace_personal(docs, "doc_id", token_hex(32))
     return replaced.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
 
 
