@@ -5,7 +5,9 @@ import random
 from collections import Counter
 
 import numpy as np
+import pytest
 import tiktoken
+from pyspark.sql import functions as F
 
 from tripflow.llm import bpe, near_text, quality, repeats, surrogates
 
@@ -135,6 +137,23 @@ def test_national_phone_numbers_are_replaced_and_other_figures_stay(spark):
     assert [found[i].text for i in range(len(phones), len(texts))] == texts[len(phones):]
 
 
+def test_persons_are_replaced_wherever_their_text_names_them(spark):
+    # All persons and figures are made up.
+    texts = ["Mr John Smith came. Later Smith said: call John Smith, not Smithson or Ann Smith's dog.", "Smith was here.",
+             "ISBN 9783161484100, at 1718000000000 or 4524132264652877.", "x@" + "a." * 500_000, None]
+    rows = spark.createDataFrame([(None, one) for one in texts], "doc_id long, text string").withColumn("names", F.lit("kept"))
+    found = surrogates.replace_personal(rows, "doc_id", "k").collect()
+    named = next(row for row in found if row.text and "came" in row.text)
+    _, given, surname = named.text.split(" came")[0].split()
+    assert named.text == (f"Mr {given} {surname} came. Later {surname} said: call {given} {surname}, "
+                          f"not Smithson or Ann {surname}'s dog.") and surname != "Smith" and given != "John"
+    assert {row.text for row in found if row is not named and not (row.text or "").startswith("x@")} == {texts[1], texts[2], None}
+    assert all(row.names == "kept" for row in found)
+    assert surrogates.replace_personal(rows.limit(0), "doc_id", "k").count() == 0
+    with pytest.raises(ValueError):
+        surrogates.replace_personal(rows, "doc_id", "")
+
+
 def test_selection_parts_held_out_documents(spark):
     rng = random.Random(2)
     usual, rude = [f"word{i}" for i in range(200)], ["nasty", "awful"]

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 from collections.abc import Sequence
 from pathlib import Path
+from secrets import token_hex
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,8 +31,6 @@ PAGE_RULES = [
     ("example.com", "/de/", "block"),
     ("org", "/fr/", "allow"),
 ]
-# Keys the replacements of personal data; set your own, and keep it secret.
-SECRET = "change-me"
 WORD = r"[^\x20\x09-\x0D]+"
 
 
@@ -131,9 +130,12 @@ def blocked_pages(spark: SparkSession, folder: str) -> DataFrame:
     return judge_urls(pages.select("page_id", "url"), "url", rules, page_aliases(pages))
 
 
-def surrogate_documents(spark: SparkSession, folder: str, secret: str = SECRET) -> DataFrame:
-    """All documents with personal data replaced by made-up data of the same kind."""
-    return replace_personal(read_table(spark, folder, "documents"), "doc_id", secret)
+def surrogate_documents(spark: SparkSession, folder: str, secret: str | None = None) -> DataFrame:
+    """All documents with personal data replaced by made-up data of the same kind.
+
+    Give a `secret` of your own to get the same replacements in several runs; otherwise each run draws one.
+    """
+    return replace_personal(read_table(spark, folder, "documents"), "doc_id", secret or token_hex(32))
 
 
 def quality_selection(spark: SparkSession, folder: str) -> DataFrame:

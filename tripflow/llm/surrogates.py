@@ -9,11 +9,13 @@ from pyspark.sql import functions as F
 
 from tripflow.llm.storage import materialise
 
-EMAIL = r"(?<![\w.%+-])[\w.%+-]++@(?:[A-Za-z0-9-]++\.)+[A-Za-z]{2,}"
+# A domain has at most 127 parts; without that bound, long runs of dots would exhaust the matcher's stack.
+EMAIL = r"(?<![\w.%+-])[\w.%+-]++@(?:[A-Za-z0-9-]++\.){1,126}[A-Za-z]{2,}"
 SECRET = r"""(?i:\b(?:password|passwd|pwd|token|secret|api[_-]?key)["']?\s{0,3}[=:]\s{0,3}["']?)[\w+/.~-]{8,}+"""
 IP = r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\.?\d)"
 IBAN = r"\b[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?\b"
-CARD = r"(?<![\d.+-])\d{4}[ -]?\d{4}[ -]?\d{4}[ -]?\d{1,7}(?!\d)"
+# Payment cards start with 2 to 6; `is_personal` also tests the check digit.
+CARD = r"(?<![\d.+-])[2-6]\d{3}[ -]?\d{4}[ -]?\d{4}[ -]?\d{1,7}(?!\d)"
 NUMBER = r"(?<![\d.-])\d{3}-\d{2}-\d{4}(?![\d-])"
 DATE = r"[0-3]\d(?:[ ./-][0-3]\d[ ./-](?:19|20)\d\d(?!\d)|[./-][0-3]\d[./-]\d\d )"
 # A digit, or the first digit of a further group of two or more.
@@ -118,18 +120,29 @@ def _ip(found: Column, key: str, attempt: Column) -> Column:
     return F.concat_ws(".", *[(_value(digest, place) % 254 + 1).cast("string") for place in range(4)])
 
 
+def _check_sum(body: Column) -> Column:
+    """The sum of a card number's digits before the check digit; from the right, every second one is doubled."""
+    digits = F.transform(F.split(F.reverse(body), ""), lambda digit: F.coalesce(digit.try_cast("int"), F.lit(0)))
+    added = F.transform(
+        digits,
+        lambda digit, place: F.when(place % 2 == 1, digit).when(digit > 4, digit * 2 - 9).otherwise(digit * 2),
+    )
+    return F.aggregate(added, F.lit(0), lambda so_far, digit: so_far + digit)
+
+
+def is_personal(found: Column) -> Column:
+    """Whether a match is personal data: other numbers look like cards, but their check digit rarely fits."""
+    digits = F.regexp_replace(found, r"\D", "")
+    body = F.substr(digits, F.lit(1), F.length(digits) - 1)
+    fits = (_check_sum(body) + F.substr(digits, F.length(digits)).cast("int")) % 10 == 0
+    return F.when(found.rlike(f"^{CARD}$"), fits).otherwise(F.lit(True))
+
+
 def _card(found: Column, key: str, attempt: Column) -> Column:
     """Keeps the first digit and the gaps, and ends in the check digit that makes the number valid."""
 
     def checked(body: Column) -> Column:
-        """Append the digit that completes the sum in which every second digit, from the right, is doubled."""
-        digits = F.transform(F.split(F.reverse(body), ""), lambda digit: F.coalesce(digit.try_cast("int"), F.lit(0)))
-        added = F.transform(
-            digits,
-            lambda digit, place: F.when(place % 2 == 1, digit).when(digit > 4, digit * 2 - 9).otherwise(digit * 2),
-        )
-        total = F.aggregate(added, F.lit(0), lambda so_far, digit: so_far + digit)
-        return F.concat(body, ((10 - total % 10) % 10).cast("string"))
+        return F.concat(body, ((10 - _check_sum(body) % 10) % 10).cast("string"))
 
     def spaced(full: Column) -> Column:
         """Put the original's gaps back."""
@@ -198,42 +211,79 @@ def surrogate(found: Column, key: str, attempt: Column) -> Column:
     )
 
 
+def _filled(pieces: Column, fills: Column) -> Column:
+    """Join pieces of text with what belongs between them."""
+    return F.array_join(F.zip_with(pieces, fills, lambda piece, fill: F.concat(piece, F.coalesce(fill, F.lit("")))), "")
+
+
+def _names(entries: Column) -> Column:
+    """For the persons among (found, made): surnames, and names without their title, to what replaces them."""
+    persons = F.filter(entries, lambda one: one["found"].rlike(f"^(?:{PERSON})$"))
+
+    def pair(cut: Callable[[Column], Column]) -> Callable[[Column], Column]:
+        return lambda one: F.struct(cut(one["found"]).alias("name"), cut(one["made"]).alias("made"))
+
+    untitled = F.transform(persons, pair(lambda text: F.regexp_replace(text, "^[^ ]+ ", "")))
+    surnames = F.transform(persons, pair(lambda text: F.substring_index(text, " ", -1)))
+    return _let(F.concat(untitled, F.array_sort(surnames)), lambda pairs: F.map_from_entries(F.filter(
+        pairs, lambda one, place: F.array_position(F.transform(pairs, lambda other: other["name"]), one["name"]) == place + 1
+    )))
+
+
+def _with_names(text: Column, names: Column, pattern: Column) -> Column:
+    """Replace names that stand alone in a piece of text."""
+    found = F.transform(F.regexp_extract_all(text, pattern, F.lit(0)), lambda name: names[name])
+    return _filled(F.split(text, pattern, -1), found)
+
+
 def replace_personal(rows: DataFrame, key: str, secret: str, text: str = "text", attempts: int = 20) -> DataFrame:
     """Replace e-mail and IP addresses, phone, card, account and identity numbers, passwords, tokens and titled names.
 
     Each is replaced by made-up data of the same kind and format, derived from it by a hash keyed with `secret`: the
-    same data is replaced alike in all texts, so references stay intact. Different data stay
+    same data is replaced alike in all texts, so references stay intact. A person named with a title is also replaced
+    where the same text gives the surname, or the full name, alone. Different data stay
     different: replacements that coincide with each other or with data in the texts are found over all rows,
     and all but one are drawn again, up to `attempts` times. `n_replaced` (added, replacing a column of this name)
-    counts replacements. NULL and empty texts stay as they are. Rows that repeat a key share its replacements.
+    counts replacements, later mentions of persons aside. NULL and empty texts stay as they are. Keys may be NULL or
+    repeated; rows are told apart by key and text.
     """
+    if not secret:
+        raise ValueError("replacements need a secret key")
     kept = rows.drop("n_replaced")
     body = F.col(f"`{text}`")
+    owner = F.md5(F.concat_ws("\x1f", F.col(f"`{key}`").cast("string"), body))
     matches = F.regexp_extract_all(body, F.lit(PERSONAL), F.lit(0))
     found = materialise(
-        kept.select(F.col(f"`{key}`").alias("owner"), F.explode(F.array_distinct(matches)).alias("found")).distinct()
+        kept.select(owner.alias("owner"), F.explode(F.array_distinct(matches)).alias("found"))
+        .filter(is_personal(F.col("found"))).distinct()
     )
     made = _distinct_surrogates(found.select("found").distinct(), secret, attempts)
+    entries = F.array_sort(F.collect_list(F.struct("found", "made")))
+    names = F.col("names")
+    listed = F.array_join(F.reverse(F.array_sort(F.map_keys(names), lambda a, b: F.length(a) - F.length(b))), "|")
     by_row = (
         found.join(made, "found")
         .groupBy("owner")
-        .agg(F.map_from_entries(F.collect_list(F.struct("found", "made"))).alias("replacements"))
+        .agg(F.map_from_entries(entries).alias("replacements"), _names(entries).alias("names"))
+        .withColumn("pattern", F.when(F.size(names) > 0, F.concat(F.lit(r"(?<![\p{L}-])(?:"), listed, F.lit(r")(?![\p{L}-])"))))
     )
+    # The rows travel whole, so that no column of theirs can clash with these.
+    whole = F.struct(*[F.col(f"`{name}`") for name in kept.columns])
+    body = F.col("row").getField(text)
+    matches = F.regexp_extract_all(body, F.lit(PERSONAL), F.lit(0))
     mapped = (
-        kept.join(by_row, F.col(f"`{key}`").eqNullSafe(F.col("owner")), "left")
+        kept.select(whole.alias("row"), owner.alias("row_owner"))
+        .join(by_row, F.col("row_owner") == F.col("owner"), "left")
         .withColumn("found", F.when(F.col("replacements").isNotNull(), matches))
-        .withColumn("made", F.transform("found", lambda one: F.col("replacements")[one]))
-    )
-    pieces = F.zip_with(
-        F.split(body, PERSONAL, -1), "made", lambda piece, made: F.concat(piece, F.coalesce(made, F.lit("")))
+        .withColumn("made", F.transform("found", lambda one: F.coalesce(F.col("replacements")[one], one)))
     )
+    pieces = F.split(body, PERSONAL, -1)
+    renamed = F.transform(pieces, lambda piece: _with_names(piece, names, F.col("pattern")))
+    replaced = F.when(F.col("pattern").isNotNull(), _filled(renamed, F.col("made"))).otherwise(_filled(pieces, F.col("made")))
     return mapped.select(
-        *[
-            (F.when(F.size("found") > 0, F.array_join(pieces, "")).otherwise(body).alias(text) if name == text
-             else F.col(f"`{name}`"))
-            for name in kept.columns
-        ],
-        F.coalesce(F.size("found"), F.lit(0)).alias("n_replaced"),
+        *[(F.when(F.size("found") > 0, replaced).otherwise(body) if name == text else F.col("row").getField(name)).alias(name)
+          for name in kept.columns],
+        F.coalesce(F.size(F.filter("found", lambda one: F.col("replacements")[one].isNotNull())), F.lit(0)).alias("n_replaced"),
     )
 
 
