@@ -8,10 +8,11 @@ from itertools import groupby, pairwise
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripflow.llm.byte_text import BASE, utf8
+from tripflow.llm.sieve import sift
 from tripflow.llm.storage import materialise
 
 SEGMENT = 1 << 16
@@ -200,28 +201,34 @@ def repeated_spans(
         .filter("kinds > 1 AND alone = 1")
         .select("gram", "kinds")
     )
-    asked = (
-        kinds.join(unsure, "gram")
-        .groupBy("first.key", "first.version")
-        .agg(F.collect_list(F.struct(*same, "first.place", "kinds", "n")).alias("asked"))
-        .withColumnsRenamed({"key": "asked_key", "version": "asked_version"})
-    )
-    wanted = (
-        versioned.join(
-            asked,
-            F.col("key").eqNullSafe(F.col("asked_key")) & (F.col("version") == F.col("asked_version")),
+    asked = materialise(kinds.join(unsure, "gram").select(*same, "first", "kinds", "n"))
+
+    def wanted(chosen: Column) -> DataFrame:
+        """The bytes around the chosen occurrences; only texts that hold one are shuffled."""
+        by_text = (
+            asked.filter(chosen)
+            .groupBy("first.key", "first.version")
+            .agg(F.collect_list(F.struct(*same, "first.place", "kinds", "n")).alias("asked"))
+            .withColumnsRenamed({"key": "asked_key", "version": "asked_version"})
         )
-        .dropDuplicates(["key", "version"])
-        .select(F.encode("text", "UTF-8").alias("raw"), F.explode("asked").alias("one"))
-        .select(
-            "one.*",
-            F.expr(f"substring(raw, int(one.place - one.before + 1), one.before + {gram} + one.after)").alias("bytes"),
+        holding, _ = sift(versioned, F.xxhash64("key", "version"), asked.select(F.xxhash64("first.key", "first.version")))
+        return (
+            holding.join(
+                by_text,
+                F.col("key").eqNullSafe(F.col("asked_key")) & (F.col("version") == F.col("asked_version")),
+            )
+            .dropDuplicates(["key", "version"])
+            .select(F.encode("text", "UTF-8").alias("raw"), F.explode("asked").alias("one"))
+            .select(
+                "one.*",
+                F.expr(f"substring(raw, int(one.place - one.before + 1), one.before + {gram} + one.after)").alias("bytes"),
+            )
+            .drop("place")
         )
-    )
-    wanted = materialise(wanted.drop("place"))
-    small = wanted.filter(F.col("kinds") <= largest_group)
-    large = wanted.filter(F.col("kinds") > largest_group)
-    extents = _compared(small, gram, room).unionByName(_counted(large, length, gram))
+
+    extents = _compared(wanted(F.col("kinds") <= largest_group), gram, room)
+    if not asked.filter(F.col("kinds") > largest_group).isEmpty():
+        extents = extents.unionByName(_counted(materialise(wanted(F.col("kinds") > largest_group)), length, gram))
 
     certain = kinds.filter(f"n > 1 AND before + after >= {room}").select(
         *same, F.col("before").alias("left"), F.col("after").alias("right")
@@ -330,8 +337,12 @@ def cut_spans(rows: DataFrame, spans: DataFrame, key: str, text: str = "text") -
     `spans` comes from `repeated_spans` over the same rows. NULL counts as an empty text. Columns
     of these names are replaced.
     """
-    found = spans.select(
+    found = materialise(spans.select(
         F.col(f"`{key}`").alias("spans_key"), F.col("version").alias("spans_version"), "spans"
+    ))
+    version = F.xxhash64(F.col(f"`{text}`"))
+    holding, clean = sift(
+        rows.drop("spans", "kept"), F.xxhash64(F.col(f"`{key}`"), version), found.select(F.xxhash64("spans_key", "spans_version"))
     )
     kept = """
         aggregate(
@@ -341,14 +352,11 @@ def cut_spans(rows: DataFrame, spans: DataFrame, key: str, text: str = "text") -
             X'', (done, part) -> concat(done, substring(raw, int(part.start + 1), int(part.end - part.start))))
     """
     return (
-        rows.drop("spans", "kept")
-        .join(
-            found,
-            F.col(f"`{key}`").eqNullSafe(F.col("spans_key"))
-            & (F.xxhash64(F.col(f"`{text}`")) == F.col("spans_version")),
-            "left",
+        holding.join(
+            found, F.col(f"`{key}`").eqNullSafe(F.col("spans_key")) & (version == F.col("spans_version")), "left"
         )
         .drop("spans_key", "spans_version")
+        .unionByName(clean.withColumn("spans", F.lit(None).cast(found.schema["spans"].dataType)))
         .withColumn("raw", F.encode(F.coalesce(F.col(f"`{text}`"), F.lit("")), "UTF-8"))
         .withColumn("kept", F.when(F.col("spans").isNull(), F.col("raw")).otherwise(F.expr(kept)))
         .drop("raw")
