@@ -23,7 +23,9 @@ SPLIT = (
     rf"'s|'t|'re|'ve|'m|'ll|'d| ?\p{{L}}+| ?\p{{N}}+| ?[^{SPACE}\p{{L}}\p{{N}}]+"
     rf"|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+"
 )
-KEPT_CHUNKS = 500_000
+# What an encoder remembers: at most so many chunks, of at most so many characters each.
+KEPT_CHUNKS, LONGEST_KEPT = 200_000, 40
+ROWS_AT_ONCE = 1_000
 
 
 def read_ranks(path: str) -> list[bytes]:
@@ -135,7 +137,7 @@ class Encoder(dict):
     """Maps a chunk of text (white space, then other characters) to its packed ids.
 
     No split crosses from another character to white space, so chunks can be
-    encoded separately. The first `KEPT_CHUNKS` different chunks are
+    encoded separately. The first `KEPT_CHUNKS` different short chunks are
     remembered. In any other chunk each match of the split pattern is looked up whole
     by the perfect hash; only what is not in the vocabulary is merged from bytes.
     """
@@ -164,7 +166,7 @@ class Encoder(dict):
             else:
                 ids += self.merge(raw)
         packed = struct.pack(f"<{len(ids)}I", *ids)
-        if len(self) < KEPT_CHUNKS:
+        if len(chunk) <= LONGEST_KEPT and len(self) < KEPT_CHUNKS:
             self[chunk] = packed
         return packed
 
@@ -172,6 +174,13 @@ class Encoder(dict):
         return b"".join(map(self.__getitem__, self.chunks(text))) if text else b""
 
 
+def in_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Parts of batches, so that few texts are held as Python objects at a time."""
+    for batch in batches:
+        for start in range(0, len(batch), ROWS_AT_ONCE):
+            yield batch.slice(start, ROWS_AT_ONCE)
+
+
 def encode(rows: DataFrame, tokens: list[bytes], text: str = "text") -> DataFrame:
     """Add `ids`, each text's token ids packed as little-endian unsigned 32-bit integers.
 
@@ -183,7 +192,7 @@ def encode(rows: DataFrame, tokens: list[bytes], text: str = "text") -> DataFram
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode_text = shared.value.encode
-        for batch in batches:
+        for batch in in_slices(batches):
             ids = [encode_text(value) for value in batch.column(text).to_pylist()]
             yield pa.RecordBatch.from_arrays(
                 [*batch.columns, pa.array(ids, pa.binary())], [*batch.schema.names, "ids"]
@@ -199,7 +208,7 @@ def decode(rows: DataFrame, tokens: list[bytes], ids: str = "ids") -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         by_id = shared.value.__getitem__
-        for batch in batches:
+        for batch in in_slices(batches):
             texts = [
                 None if raw is None else b"".join(map(by_id, np.frombuffer(raw, "<u4").tolist()))
                 for raw in batch.column(ids).to_pylist()
