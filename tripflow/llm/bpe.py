@@ -24,7 +24,7 @@ SPLIT = (
     rf"|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+"
 )
 # What an encoder remembers: at most so many chunks, of at most so many characters each.
-KEPT_CHUNKS, LONGEST_KEPT = 200_000, 40
+KEPT_CHUNKS, LONGEST_KEPT = 500_000, 40
 ROWS_AT_ONCE = 1_000
 
 
