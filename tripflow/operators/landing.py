@@ -90,7 +90,8 @@ def file_verdicts(files: DataFrame, lines: DataFrame) -> DataFrame:
     """Outcome of loading each landed file: 'skipped', 'failed' or 'loaded'.
 
     Columns: the file's own columns, target_table, provider_rank, outcome,
-    failure (message or NULL), rows_loaded, blank_lines, line_rows.
+    failure (message or NULL), reason (its kind: the first of 'empty', 'open_quote',
+    'bad_header' and 'too_many_fields'), rows_loaded, blank_lines, line_rows.
     """
     stats = line_stats(lines)
     target = target_table()
@@ -106,6 +107,12 @@ def file_verdicts(files: DataFrame, lines: DataFrame) -> DataFrame:
         .when(F.col("unclosed_lines") > 0,
               F.concat(F.col("unclosed_lines").cast("string"), F.lit(" line(s) with a quote that never closes")))
     )
+    reason = (
+        F.when((F.col("size_bytes") == 0) | F.col("header").isNull(), F.lit("empty"))
+        .when((n_header == UNCLOSED) | (F.col("unclosed_lines") > 0), F.lit("open_quote"))
+        .when(n_header != FIELD_COUNT, F.lit("bad_header"))
+        .otherwise(F.lit("too_many_fields"))
+    )
     outcome = (
         F.when(target.isNull() | ~is_listed(), F.lit("skipped"))
         .when(failure.isNotNull(), F.lit("failed"))
@@ -117,6 +124,7 @@ def file_verdicts(files: DataFrame, lines: DataFrame) -> DataFrame:
             "target_table": F.when(is_listed(), target),
             "provider_rank": F.when(is_listed(), provider_rank()),
             "failure": failure,
+            "reason": F.when(failure.isNotNull(), reason),
             "outcome": outcome,
         })
         .withColumns({

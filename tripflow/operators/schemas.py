@@ -88,6 +88,19 @@ AUDIT_LOG = TableSpec(
     checks={"status": ("processing", "success", "fail")}, defaults={"records_inserted": 0},
 )
 
+TABLE_STATUS = TableSpec(
+    "stream.table_status",
+    _schema(("table_name", S), ("last_event", S), ("last_start", TS), ("last_end", TS), ("records_inserted", L)),
+    keys=("table_name",),
+)
+
+DELIVERY_OUTCOMES = TableSpec(
+    "stream.delivery_outcomes",
+    _schema(("load_id", S), ("file_id", L), ("path", S), ("file_name", S), ("outcome", S), ("rows_loaded", L),
+            ("reason", S), ("recorded_at", TS)),
+    keys=("load_id",),
+)
+
 AUDIT_EVENTS = TableSpec(
     "audit.ingestion_events",
     _schema(("event_id", S), ("log_id", S), ("run_id", S), ("table_name", S), ("source_file", S), ("status", S),
