@@ -7,7 +7,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import functions as F
 
 from builders import files_df, lines_df
-from tripflow.operators.schemas import SILVER, WEEKLY
+from tripflow.operators.schemas import SILVER, WEEK_COUNTS, WEEKLY, conform
 from tripflow.plans import jobs
 from tripflow.plans.warehouse import Warehouse
 from tripflow.sources.records import list_files, read_records
@@ -136,3 +136,20 @@ def test_moved_files_are_archived_once_and_rebuild_all_tables(spark):
     rebuilt = new_run(spark)
     jobs.run_medallion(rebuilt, *jobs.read_archive(spark, archive), places)
     assert contents(rebuilt.warehouse) == contents(run.warehouse)
+
+
+def test_weekly_build_reads_only_silver_batches_that_are_new_or_rewritten(spark):
+    run = new_run(spark)
+    trips = spark.createDataFrame(
+        [("a", "Aldmoor", DAY), ("b", "Aldmoor", DAY), ("c", None, DAY), ("d", "Aldmoor", DAY + timedelta(days=1)), ("e", "Brenwick", DAY)],
+        "trip_id string, region string, departure_time timestamp_ntz")
+
+    def store(ids, batch):
+        jobs.write_silver(run.warehouse, conform(trips.where(F.col("trip_id").isin(ids)), SILVER), batch)
+        jobs.build_weekly(run)
+        counts = {r["region"]: r["total_trips"] for r in jobs.read_weekly(run.warehouse).collect()}
+        return counts, len(run.warehouse.batches(WEEK_COUNTS.name))
+
+    assert store(["a", "b", "c"], "one") == ({"Aldmoor": 2}, 1)
+    assert store(["d", "e"], "two") == ({"Aldmoor": 3, "Brenwick": 1}, 2)
+    assert store(["a", "c"], "one") == ({"Aldmoor": 2, "Brenwick": 1}, 3)  # written again, without a trip

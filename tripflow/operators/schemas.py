@@ -121,6 +121,11 @@ FACT_PROGRESS = TableSpec(
     "meta.fact_progress", _schema(("silver_batch", S), ("run_id", S), ("recorded_at", TS)),
 )
 
+# Trips of one silver batch in one region and week.
+WEEK_COUNTS = TableSpec(
+    "meta.week_counts", _schema(("region", S), ("week_number", I), ("year", I), ("total_trips", L)),
+)
+
 # The box around the origins of one cell-phone load in one region.
 BOXES = TableSpec(
     "meta.region_boxes", _schema(("load_id", S), ("region", S), ("min_lat", D), ("min_lon", D), ("max_lat", D), ("max_lon", D)),

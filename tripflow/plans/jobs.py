@@ -30,7 +30,7 @@ from tripflow.operators.marts import WEEK_KEY, countable, weekly_counts, with_we
 from tripflow.operators.merge import insert_if_absent, upsert
 from tripflow.operators.schemas import (
     ARCHIVED, AUDIT_EVENTS, BOXES, BRONZE, DIMENSION, EVENTS_FACT, FACT_PROGRESS, MANIFEST, QUARANTINE, SILVER,
-    SILVER_PROGRESS, WEEKLY, TableSpec, conform, marked_faults,
+    SILVER_PROGRESS, WEEK_COUNTS, WEEKLY, TableSpec, conform, marked_faults,
 )
 from tripflow.operators.trips import derive_trip_columns, first_per_key, trip_id
 from tripflow.functions.text import na_to_null
@@ -428,21 +428,20 @@ def silver_candidates(run: Run, rows: DataFrame) -> DataFrame:
     """New silver rows: first trip per key not yet stored, plus unstored trips without a key.
 
     The batch's own first trips are written to shared storage once. A key
-    contains its departure hour, so only the stored months in which they
-    depart can hold it, along with stored keys without a time.
+    contains its departure hour, and a trip without a key is known by its own
+    line, so only the stored months in which the new trips depart can hold
+    either, along with stored trips without a time.
     """
     first = conform(first_per_key(rows).withColumns({
         "trip_id": trip_id(), "inserted_at": F.lit(run.now()).cast("timestamp_ntz"), "layer": F.lit("silver")}),
         SILVER).checkpoint(eager=True)
-    keyed = first.where(F.col("similarity_key").isNotNull())
-    months = [r["month"] for r in keyed.select(
+    months = [r["month"] for r in first.where(F.col("departure_time").isNotNull()).select(
         (F.year("departure_time") * 12 + F.month("departure_time")).alias("month")).distinct().collect()]
-    own = f"{run.run_id}-silver"
     stored = read_silver(run.warehouse, F.col("dep_year").isNull()
-                         | (F.col("dep_year") * 12 + F.col("dep_month")).isin(months), exclude_batch=own)
+                         | (F.col("dep_year") * 12 + F.col("dep_month")).isin(months), exclude_batch=f"{run.run_id}-silver")
     keyless = F.col("similarity_key").isNull()
-    return insert_if_absent(stored, keyed, "similarity_key").unionByName(insert_if_absent(
-        read_silver(run.warehouse, exclude_batch=own).where(keyless), first.where(keyless), "trip_id"))
+    return insert_if_absent(stored, first.where(~keyless), "similarity_key").unionByName(
+        insert_if_absent(stored.where(keyless), first.where(keyless), "trip_id"))
 
 
 def build_silver(run: Run) -> dict[str, tuple[str, int]]:
@@ -535,17 +534,33 @@ def recount_touched_weeks(run: Run, new_rows: DataFrame) -> int:
     return upsert_weekly_counts(run, counts, touched)
 
 
-def build_weekly(run: Run) -> int:
-    """Recount silver per region, ISO week and calendar year and upsert a new snapshot.
+def count_new_batches(run: Run) -> DataFrame:
+    """Trips per region and week of each silver batch; only batches that were not counted yet are read.
 
-    Silver rows without a region or a time cannot be keyed and are quarantined.
-    Returns inserted plus updated rows.
+    A batch that was written again, after a withdrawal, is counted again: its
+    counts are kept under the name of the attempt that they come from. Rows
+    without a region or a time cannot be keyed and are quarantined.
     """
     wh = run.warehouse
-    silver = read_silver(wh)
-    run.quarantine(silver, WEEKLY.name, {"null_region": F.col("region").isNull(),
-                                         "null_departure_time": F.col("departure_time").isNull()}, "weekly")
-    return upsert_weekly_counts(run, weekly_counts(silver))
+    current = {folder.rsplit("/batch=", 1)[1]: batch for batch, folder in wh.committed(SILVER.name).items()}
+    counted = set(wh.batches(WEEK_COUNTS.name))
+    for attempt, batch in current.items():
+        if attempt not in counted:
+            rows = wh.read_batches(SILVER.name, SILVER.schema, [batch])
+            run.quarantine(rows, WEEKLY.name, {"null_region": F.col("region").isNull(),
+                                               "null_departure_time": F.col("departure_time").isNull()}, f"weekly-{batch}")
+            wh.append(WEEK_COUNTS.name, conform(weekly_counts(rows), WEEK_COUNTS), attempt)
+    return wh.read_batches(WEEK_COUNTS.name, WEEK_COUNTS.schema, list(current))
+
+
+def build_weekly(run: Run) -> int:
+    """Count silver per region, ISO week and calendar year and upsert a new snapshot.
+
+    The counts of all batches add up to those of silver, so a run reads what
+    silver gained since the last one. Returns inserted plus updated rows.
+    """
+    counts = count_new_batches(run).groupBy(*WEEK_KEY).agg(F.sum("total_trips").alias("total_trips"))
+    return upsert_weekly_counts(run, counts.withColumn("avg_trips_daily", F.col("total_trips") / F.lit(7.0)))
 
 
 def upsert_weekly_counts(run: Run, counts: DataFrame, recounted: DataFrame | None = None) -> int:
