@@ -49,6 +49,16 @@ def contents(warehouse):
     return {name: sorted(map(str, rows.drop(*clocks).collect())) for name, rows in tables.items()}
 
 
+def test_many_small_deliveries_share_bronze_files(spark):
+    run = new_run(spark)
+    numbers = range(1, 31)
+    jobs.ingest_bronze(run, files_df(spark, [(n, "app_logs.csv", DAY + timedelta(hours=n)) for n in numbers]), lines_df(
+        spark, [(n, 1, "Aldmoor", "POINT (10.5 50.5)", "POINT (11.5 50.5)", "2024-06-03 08:10:00", "a") for n in numbers]).coalesce(2))
+    stored = [name for _, _, names in os.walk(f"{run.warehouse.root}/bronze") for name in names if name.endswith(".parquet")]
+    assert jobs.read_bronze(run.warehouse).select("load_id").distinct().count() == 30
+    assert len(stored) < 10
+
+
 def test_withdrawal_leaves_what_the_other_deliveries_give(spark):
     files, lines, places = deliveries(spark)
     run, rest = new_run(spark), new_run(spark)
