@@ -74,3 +74,15 @@ def test_each_delivery_is_reported_once(spark):
     run()
     assert heard[3:] == [("5/navigation_trips.csv", "failed", 0, "bad_header")]
     assert sorted(r["region"] for r in jobs.read_bronze(warehouse).collect()) == ["Ald\nmoor", "Aldmoor"]
+
+
+def test_first_arrival_wins_within_a_batch(spark):
+    root = tempfile.mkdtemp(prefix="tripflow-stream-")
+    warehouse = Warehouse(spark, f"{root}/warehouse")
+    for name, time in [("1/cell_phone_trips.csv", 200), ("2/app_logs.csv", 100)]:
+        os.makedirs(os.path.dirname(f"{root}/landing/{name}"))
+        with open(f"{root}/landing/{name}", "w") as out:
+            out.write(HEADER + ROW)
+        os.utime(f"{root}/landing/{name}", (time, time))
+    deliveries.run_delivery_stream(warehouse, f"{root}/landing", f"{root}/checkpoint", through="silver", files_per_batch=10)
+    assert [r["provider_rank"] for r in jobs.read_silver(warehouse).collect()] == [3]
