@@ -10,6 +10,7 @@ from datetime import datetime
 from tripflow.operators.schemas import AUDIT_EVENTS
 from tripflow.plans import jobs
 from tripflow.plans.warehouse import Warehouse
+from tripflow.sources.records import list_files, read_records
 from tripflow.streaming import audit, deliveries
 
 HEADER = "region,origin_coord,destination_coord,datetime,datasource\n"
@@ -86,3 +87,18 @@ def test_first_arrival_wins_within_a_batch(spark):
         os.utime(f"{root}/landing/{name}", (time, time))
     deliveries.run_delivery_stream(warehouse, f"{root}/landing", f"{root}/checkpoint", through="silver", files_per_batch=10)
     assert [r["provider_rank"] for r in jobs.read_silver(warehouse).collect()] == [3]
+
+
+def test_many_folders_are_listed_in_few_tasks(spark):
+    root = tempfile.mkdtemp(prefix="tripflow-stream-")
+    for number in range(60):
+        os.makedirs(f"{root}/landing/{number}")
+        with open(f"{root}/landing/{number}/app_logs.csv", "w") as out:
+            out.write(HEADER + ROW)
+    status = spark.sparkContext.statusTracker()
+    spark.sparkContext.setJobGroup("listing", "")
+    _, lines = read_records(list_files(spark, f"{root}/landing"))
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    stages = [status.getStageInfo(stage) for job in status.getJobIdsForGroup("listing") for stage in status.getJobInfo(job).stageIds]
+    assert lines.count() == 60
+    assert stages and max(stage.numTasks for stage in stages if stage) < 60
