@@ -125,6 +125,15 @@ def test_records_keep_quoted_line_breaks_across_splits(spark):
     assert [(r["line_no"], r["field_count"]) for r in got if names[r["file_id"]][0] == "navigation_trips.csv"] == [(1, -1)]
 
 
+def test_records_are_split_once(spark, capsys):
+    root = tempfile.mkdtemp(prefix="tripflow-landing-")
+    write(root, "app_logs.csv", HEADER + "\nA,B,C,D,E\n")
+    _, lines = read_records(list_files(spark, root))
+    lines.explain()
+    plan = capsys.readouterr().out
+    assert "Scan parquet" in plan and "Window" not in plan and "Join" not in plan
+
+
 def test_moved_files_are_archived_once_and_rebuild_all_tables(spark):
     landing, archive = [tempfile.mkdtemp(prefix=f"tripflow-{name}-") for name in ("landing", "archive")]
     trip = "Aldmoor,POINT (10.5 50.5),POINT (11.5 50.5),2024-06-03 08:10:00,a\n"
