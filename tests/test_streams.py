@@ -10,7 +10,7 @@ from datetime import datetime
 from tripflow.operators.schemas import AUDIT_EVENTS
 from tripflow.plans import jobs
 from tripflow.plans.warehouse import Warehouse
-from tripflow.sources.records import list_files, read_records
+from tripflow.sources.records import list_files, read_lines, read_records
 from tripflow.streaming import audit, deliveries
 
 HEADER = "region,origin_coord,destination_coord,datetime,datasource\n"
@@ -102,3 +102,20 @@ def test_many_folders_are_listed_in_few_tasks(spark):
     stages = [status.getStageInfo(stage) for job in status.getJobIdsForGroup("listing") for stage in status.getJobInfo(job).stageIds]
     assert lines.count() == 60
     assert stages and max(stage.numTasks for stage in stages if stage) < 60
+
+
+def test_plain_lines_are_split_once_and_numbered_across_parts_of_a_file(spark):
+    root = tempfile.mkdtemp(prefix="tripflow-stream-")
+    rows = [ROW.replace("Aldmoor", f"region {number}") for number in range(200)]
+    with open(f"{root}/app_logs.csv", "w") as out:
+        out.write(HEADER + "".join(rows))
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1000")
+    try:
+        files, lines = read_lines(list_files(spark, root))
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert files.first()["header"] == HEADER.strip()
+    assert [(r["line_no"], r["region"]) for r in lines.orderBy("line_no").collect()] == [
+        (number + 1, f"region {number}") for number in range(200)]
+    assert "regexp_" not in lines._jdf.queryExecution().optimizedPlan().toString()
