@@ -8,13 +8,16 @@ import os
 import tempfile
 
 import pytest
+from pyspark.sql import functions as F
 
 import compare
 from tripflow.functions.text import NA_TOKENS
 from tripflow.operators.landing import ROUTES, file_verdicts, loaded_lines
 from tripflow.plans import jobs, runs
 from tripflow.plans.warehouse import Warehouse
+from tripflow.sources.copies import copy_files
 from tripflow.sources.deliveries import csv_scan, read_deliveries
+from tripflow.sources.records import list_files, read_records
 
 HEADER = "region,origin_coord,destination_coord,datetime,datasource"
 
@@ -181,3 +184,21 @@ def test_a_reused_path_is_new_data_and_a_time_zone_changes_nothing(spark):
         spark.conf.set("spark.sql.session.timeZone", zone)
     write(root, "app_logs.csv", HEADER + "\nB,,POINT (3 4),2024-06-01 10:00:00,s\n")
     assert load() == (2, 2)
+
+
+def test_files_are_archived_by_tasks_and_equal_the_landed_ones(spark, monkeypatch):
+    landing = tempfile.mkdtemp(prefix="tripflow-landing-")
+    archive = tempfile.mkdtemp(prefix="tripflow-archive-")
+    text = "region,origin_coord,destination_coord,datetime,datasource\r\nÅs,,,,\n\nno line break at the end,,,,".encode()
+    os.makedirs(f"{landing}/50% of a day")
+    with open(f"{landing}/50% of a day/app_logs.csv", "wb") as out:
+        out.write(text)
+    copied = []
+    monkeypatch.setattr(jobs, "copy_files", lambda spark, pairs: (copied.extend(pairs), copy_files(spark, pairs)))
+    jobs.ingest_landing_folder(jobs.Run(Warehouse(spark, tempfile.mkdtemp(prefix="tripflow-wh-"))), landing, archive)
+    archived = [os.path.join(d, f) for d, _, names in os.walk(f"{archive}/files") for f in names if not f.startswith(".")]
+    assert len(copied) == 1
+    assert [path.endswith("/50% of a day/app_logs.csv") for path in archived] == [True]
+    with open(archived[0], "rb") as one:
+        assert one.read() == text
+    assert os.path.exists(f"{landing}/50% of a day/app_logs.csv")
