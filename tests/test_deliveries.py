@@ -202,3 +202,16 @@ def test_files_are_archived_by_tasks_and_equal_the_landed_ones(spark, monkeypatc
     with open(archived[0], "rb") as one:
         assert one.read() == text
     assert os.path.exists(f"{landing}/50% of a day/app_logs.csv")
+
+
+def test_only_tables_of_the_wanted_loads_are_read(spark):
+    landing = tempfile.mkdtemp(prefix="tripflow-landing-")
+    for name in ("app_logs.csv", "cell_phone_trips.csv"):
+        with open(f"{landing}/{name}", "w") as out:
+            out.write("region,origin_coord,destination_coord,datetime,datasource\nAldmoor,,,,\n")
+    warehouse = Warehouse(spark, tempfile.mkdtemp(prefix="tripflow-wh-"))
+    jobs.ingest_bronze(jobs.Run(warehouse), *read_records(list_files(spark, landing)))
+    loads = jobs.loaded_entries(warehouse).where(F.col("bronze_table") == jobs.CELL_PHONE_TABLE)
+    rows = jobs.read_loads(warehouse, loads)
+    assert [r["bronze_table"] for r in rows.collect()] == [jobs.CELL_PHONE_TABLE]
+    assert "PartitionFilters: [isnotnull(bronze_table" in rows._jdf.queryExecution().executedPlan().toString()
