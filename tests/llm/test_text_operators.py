@@ -193,3 +193,10 @@ def test_threshold_is_the_draw_of_the_kth_row(spark, monkeypatch):
     for k in (1, 230, 540):
         assert quality.resampling_threshold(weighed, 540.0 - k) == sorted(draws, reverse=True)[k - 1]
     assert quality.resampling_threshold(weighed, 1e9) == float("inf")
+
+
+def test_an_encoder_remembers_no_more_chunks_than_it_may():
+    tokens = [bytes([value]) for value in range(256)]
+    few, text = bpe.Encoder(tokens, kept_chunks=2), "one two three four two"
+    assert few.encode(text) == bpe.Encoder(tokens).encode(text)
+    assert len(few) == 2
