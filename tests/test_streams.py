@@ -9,7 +9,7 @@ from datetime import datetime
 
 from tripflow.operators.schemas import AUDIT_EVENTS
 from tripflow.plans import jobs
-from tripflow.plans.warehouse import Warehouse
+from tripflow.plans.warehouse import StreamWarehouse, Warehouse
 from tripflow.sources.records import list_files, read_lines, read_records
 from tripflow.streaming import audit, deliveries
 
@@ -119,3 +119,61 @@ def test_plain_lines_are_split_once_and_numbered_across_parts_of_a_file(spark):
     assert [(r["line_no"], r["region"]) for r in lines.orderBy("line_no").collect()] == [
         (number + 1, f"region {number}") for number in range(200)]
     assert "regexp_" not in lines._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_many_small_batches_are_read_from_few_folders(spark):
+    warehouse = StreamWarehouse(spark, tempfile.mkdtemp(prefix="tripflow-stream-"))
+    schema = "number int, value string"
+    for number in range(23):
+        warehouse.append("t", spark.createDataFrame([(number, "first")], schema).coalesce(1), f"{number:02d}")
+    warehouse.append("t", spark.createDataFrame([(22, "again")], schema).coalesce(1), "22")
+    rows = warehouse.read("t", spark.createDataFrame([], schema).schema)
+    assert sorted(map(tuple, rows.collect())) == [*((number, "first") for number in range(22)), (22, "again")]
+    assert len({os.path.dirname(file) for file in rows.inputFiles()}) <= 6
+    without = warehouse.read("t", rows.schema, exclude_batch="03")
+    assert sorted(r["number"] for r in without.collect()) == [number for number in range(23) if number != 3]
+    assert sorted(map(tuple, Warehouse(spark, warehouse.root).read("t", rows.schema).collect())) == sorted(map(tuple, rows.collect()))
+
+
+def test_small_deliveries_take_the_short_way_to_the_same_tables(spark, monkeypatch):
+    root = tempfile.mkdtemp(prefix="tripflow-stream-")
+    texts = {
+        "1/cell_phone_trips.csv": HEADER + ROW,
+        "2/app_logs.csv": HEADER + ROW + ROW.replace("08:10", "11:10") + ROW.replace("2024-06-03", "soon") + ROW.replace("Aldmoor", ""),
+        "3/app_logs.csv": "a,b\n",
+        "4/cell_phone_trips.csv": HEADER + ROW.replace("10.5 50.5", "10.9 50.1") + ROW.replace("Aldmoor", "Bree") + ROW.replace("Aldmoor", ""),
+    }
+    for number, (name, text) in enumerate(texts.items()):
+        os.makedirs(os.path.dirname(f"{root}/landing/{name}"))
+        with open(f"{root}/landing/{name}", "w") as out:
+            out.write(text)
+        os.utime(f"{root}/landing/{name}", (100 + number, 100 + number))
+    gazetteer = spark.createDataFrame([("Aldmoor", "Arda", "Aldmoor, Arda")], "region string, country string, display_name string")
+    load_files, general = deliveries.load_files, []
+    monkeypatch.setattr(deliveries, "load_files", lambda *given: general.append(1) or load_files(*given))
+
+    def tables(name):
+        warehouse = Warehouse(spark, f"{root}/{name}")
+        deliveries.run_delivery_stream(warehouse, f"{root}/landing", f"{root}/{name}-checkpoint", gazetteer, read=read_lines)
+        found = {
+            "silver": jobs.read_silver(warehouse).drop("inserted_at"), "fact": jobs.read_events_fact(warehouse).drop("last_updated", "inserted_at"),
+            "weekly": jobs.read_weekly(warehouse).drop("last_updated", "inserted_at"),
+            "dimension": jobs.read_dimension(warehouse).drop("last_updated", "inserted_at"),
+            "bronze": jobs.read_bronze(warehouse).drop("extracted_at", "inserted_at"),
+            "outcomes": deliveries.read_outcomes(warehouse).drop("recorded_at"),
+            "quarantine": warehouse.read(jobs.QUARANTINE.name, jobs.QUARANTINE.schema).drop("quarantined_at"),
+            "pending": jobs.pending_loads(warehouse),
+            "audit": jobs.fold_log(warehouse.read(jobs.AUDIT_EVENTS.name, jobs.AUDIT_EVENTS.schema)).where(
+                "source_file not like '%3/app_logs%'").select("table_name", "source_file", "status", "records_inserted").where(
+                "table_name <> 'gold.geolocation_dim' and table_name <> 'gold.weekly_region_stats_fact'"),
+        }
+        return {table: sorted(map(str, rows.collect())) for table, rows in found.items()}
+
+    short = tables("short")
+    assert len(general) == 1
+    monkeypatch.setattr(deliveries, "SMALL_BATCH", -1)
+    long = tables("long")
+    assert len(general) == 5
+    assert short["pending"] == [] and len(short["silver"]) == 5
+    for table in long:
+        assert short[table] == long[table], table
